@@ -45,7 +45,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -57,7 +57,7 @@ def rows_of(df, columns=None):
     """Rows of a Spark DataFrame as sorted tuples, floats rounded to 6 places."""
     cols = columns or df.columns
     out = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
 
 
 def duck_rows(sql, sf_dir, columns):
@@ -73,7 +73,29 @@ def duck_rows(sql, sf_dir, columns):
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in columns]
     out = [tuple(_norm(r[i]) for i in idx) for r in res.fetchall()]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return repr(_coarse(row))
+
+
+def same_value(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(df, sql, sf_dir, columns=None):
@@ -81,5 +103,5 @@ def assert_same_rows(df, sql, sf_dir, columns=None):
     got = rows_of(df, cols)
     want = duck_rows(sql, sf_dir, cols)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"

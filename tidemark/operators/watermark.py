@@ -60,29 +60,35 @@ def plan_buckets(df: DataFrame, arrival: str = "arrival_ms", rows_per_bucket: in
 
 def running_max_before(df: DataFrame, value: str = "event_ms", order=ARRIVAL_ORDER,
                        inclusive: bool = False, out: str = "running_max",
-                       bucketing: Bucketing | None = None) -> DataFrame:
+                       bucketing: Bucketing | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Add `out`: the largest `value` among rows earlier in `order` (null if none).
 
-    With `inclusive`, the row itself and its copies count too.
+    With `inclusive`, the row itself and its copies count too. With `keys`,
+    the maximum runs separately per key (for example per sensor); the
+    bucket-level prefix table then grows with the number of keys, so it is
+    joined with a shuffle on (keys, bucket), the partitioning the in-bucket
+    window needs anyway, rather than broadcast.
     """
+    keys = tuple(keys)
     arrival = order[0]
     if bucketing is None:
         bucketing = plan_buckets(df, arrival)
     tagged = df.withColumn("_bucket", bucketing.bucket(arrival))
-    per_bucket = tagged.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before"))
+    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_before"))
 
-    in_bucket = Window.partitionBy("_bucket").orderBy(*order)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     if inclusive:
         run = F.max(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         fix = F.max
     else:
         run = F.max(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
         fix = F.min
-    ties = Window.partitionBy("_bucket", *order)
+    ties = Window.partitionBy(*keys, "_bucket", *order)
+    joined = tagged.join(prefix if keys else F.broadcast(prefix), [*keys, "_bucket"], "left")
     return (
-        tagged.join(F.broadcast(prefix), "_bucket", "left")
+        joined
         .withColumn("_run", run)
         .withColumn("_run", fix("_run").over(ties))
         .withColumn(out, F.greatest(F.col("_before"), F.col("_run")))
