@@ -87,3 +87,71 @@ def test_restart_gives_same_output_as_one_run(spark, scratch_dir):
                      ["sensor_group", "window_start_ms", "pane", "ts_ms", "value"])
     assert_same_rows(job.output(spark, "quarantine"), lateness.STREAM_LATE_ROWS_SQL, d,
                      ["seq", "sensor_id", "event_ms", "arrival_ms", "watermark_ms"])
+
+
+STATEFUL = [
+    (jobs.dedup_deliveries, jobs.DEDUP_DELIVERIES_SQL),
+    (jobs.latest_reading_per_sensor, jobs.LATEST_READING_PER_SENSOR_SQL),
+    (jobs.corrected_sensor_avg, jobs.CORRECTED_SENSOR_AVG_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", STATEFUL, ids=[c[0].__name__ for c in STATEFUL])
+def test_stateful_jobs(spark, query, sql, sf):
+    d = data_dir(sf)
+    assert_same_rows(query(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_alert_job(spark, sf):
+    d = data_dir(sf)
+    out = jobs.alert_job(spark, d)
+    assert_same_rows(out.select("seq", "arrival_ms"), jobs.ALERT_JOB_SQL, d)
+
+
+def test_ingest_twice_adds_nothing(spark, scratch_dir):
+    from tidemark.plans import feeds
+    from tidemark.sources import ingest
+
+    d = data_dir("odd")
+    assert_same_rows(feeds.ingest_readings(spark, d).select(*ingest.READING_COLUMNS),
+                     feeds.INGEST_READINGS_SQL, d, ingest.READING_COLUMNS)
+    raw = ingest.read_raw_files(spark, f"{d}/readings.parquet")
+    table, quarantine = f"{scratch_dir}/t", f"{scratch_dir}/q"
+    ingest.ingest(spark, raw.filter("seq % 2 = 0"), table, quarantine)
+    ingest.ingest(spark, raw, table, quarantine)
+    ingest.ingest(spark, raw, table, quarantine)
+    out = ingest.read_ingested(spark, table)
+    assert out.count() == out.select("seq").distinct().count()
+    assert_same_rows(out.select(*ingest.READING_COLUMNS), feeds.INGEST_READINGS_SQL, d, ingest.READING_COLUMNS)
+    q = spark.read.parquet(quarantine)
+    assert q.count() == q.select("seq").distinct().count() > 0
+    first_null = q.filter("sensor_group IS NOT NULL AND sensor_id IS NULL").select("reason").distinct().collect()
+    assert [r[0] for r in first_null] in ([], ["sensor_id"])
+
+
+def test_stateful_restart_and_late_copies(spark, scratch_dir):
+    from tidemark.streaming import stateful
+    from tidemark.streaming.replay import readings_stream
+
+    d = data_dir("odd")
+    slices = _split_by_arrival(spark, d, f"{scratch_dir}/slices", 3)
+    feed = f"{scratch_dir}/feed"
+    os.makedirs(feed)
+
+    def add(i):
+        name = [f for f in os.listdir(slices[i]) if f.endswith(".parquet")][0]
+        os.link(f"{slices[i]}/{name}", f"{feed}/slice-{i}.parquet")
+
+    folder = f"{scratch_dir}/latest"
+    add(0)
+    stateful._run(stateful.run_upsert(stateful.latest_per_sensor_updates(
+        readings_stream(spark, feed, "*.parquet", 1)), folder))
+    add(1)
+    add(2)
+    stateful._run(stateful.run_upsert(stateful.latest_per_sensor_updates(
+        readings_stream(spark, feed, "*.parquet", 1)), folder))
+    from tidemark.streaming.replay import read_output
+    got = stateful.merged_latest(read_output(spark, folder, "updates"))
+    assert_same_rows(got, jobs.LATEST_READING_PER_SENSOR_SQL, d)

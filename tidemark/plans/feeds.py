@@ -70,3 +70,25 @@ SELECT sensor_group, sensor_id, tick_ms - 1 - floor(ue * 5000)::BIGINT AS event_
        tick_ms + floor(ua * 6000)::BIGINT AS arrival_ms, seq
 FROM u
 """
+
+
+def ingest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the readings files into a clean table partitioned by event hour, then read it back.
+
+    The load runs twice over the same files to show that a rerun adds nothing.
+    """
+    from tidemark.sources import ingest
+
+    folder = run_folder(spark, "ingest_readings")
+    raw = ingest.read_raw_files(spark, f"{base_dir.rstrip('/')}/readings.parquet")
+    for _ in range(2):
+        ingest.ingest(spark, raw, f"{folder}/table", f"{folder}/quarantine")
+    return ingest.read_ingested(spark, f"{folder}/table")
+
+
+INGEST_READINGS_SQL = f"""
+SELECT DISTINCT ON (seq) sensor_group, sensor_id, event_ms, reading, arrival_ms, seq,
+       make_timestamp(event_ms * 1000) AS event_time,
+       make_timestamp((event_ms - ((event_ms % 3600000) + 3600000) % 3600000) * 1000) AS event_hour
+FROM readings WHERE {VALID}
+"""
