@@ -86,7 +86,7 @@ def window_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     """The maximum fold run over each sensor's sliding windows, in arrival order."""
     df = W.sliding_window(readings(spark, base_dir).select("sensor_id", "event_ms", "reading", "arrival_ms", "seq"))
     out = custom.fold_windows(df, ["sensor_id", "window_start_ms"], max_fold_seed(), max_fold_step,
-                              fields=["event_ms", "reading"], merge=max_fold_merge)
+                              fields=["event_ms", "reading"], merge=max_fold_merge, slice_ms=10_000)
     return out.select("sensor_id", F.col("window_start_ms").alias("ts_ms"),
                       F.col("acc.ts").alias("last_event_ms"), F.col("acc.value").alias("value"))
 
