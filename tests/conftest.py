@@ -54,7 +54,7 @@ def _norm(v):
 
 
 def rows_of(df, columns=None):
-    """Rows of a Spark DataFrame as sorted tuples, floats rounded to 6 places."""
+    """Rows of a Spark DataFrame as sorted tuples (NaN made comparable)."""
     cols = columns or df.columns
     out = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
     return sorted(out, key=_sort_key)

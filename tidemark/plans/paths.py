@@ -68,7 +68,7 @@ def clock_panes(df: DataFrame, size_ms: int = W.TUMBLING_MS) -> DataFrame:
 
 
 def max_fold_seed():
-    """The seed of the reference fold: timestamp 0 and value 0.0."""
+    """The seed of the maximum fold: timestamp 0 and value 0.0."""
     return F.struct(F.lit(0).cast("long").alias("ts"), F.lit(0.0).alias("value"))
 
 
