@@ -61,3 +61,26 @@ def test_text_sink_roundtrip_keeps_lines(spark):
     back = sorted(r["line"] for r in feeds.text_sink_roundtrip(spark, d).collect())
     want = sorted(r[0] for r in alerts(spark, d).select(alert_line()).collect())
     assert back == want and len(back) > 0
+
+
+def test_generated_stream_equals_table(spark, scratch_dir):
+    import time
+
+    from tidemark.sources import generate
+    from tidemark.sources.tables import read_sensors
+
+    sensors = read_sensors(spark, data_dir("sf0.001"))
+    ticks = 3
+    stream = generate.generate_readings_stream(spark, sensors, ticks=ticks)
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/cp")
+             .trigger(processingTime="0 seconds").start(f"{scratch_dir}/out"))
+    deadline = time.monotonic() + 120
+    while time.monotonic() < deadline:
+        progress = query.recentProgress
+        if progress and max(p["batchId"] for p in progress) >= ticks + 1:
+            break
+        time.sleep(0.5)
+    query.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    want = sorted(tuple(r) for r in generate.generate_readings(sensors, ticks=ticks).collect())
+    assert got == want

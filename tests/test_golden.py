@@ -100,3 +100,18 @@ def test_doubles_print_like_the_jvm(spark):
 def test_window_before_epoch(spark):
     df = spark.createDataFrame([(-1,)], "event_ms long")
     assert W.tumbling_window(df).first()["window_start_ms"] == -5000
+
+
+def test_strict_record_rejects_nulls(spark):
+    from pyspark.errors import PySparkException
+
+    from tidemark.sources.tables import as_readings
+
+    # Made-up rows: the second lacks its sensor id.
+    rows = [("group-000", "sensor-0000", 1, 1.0, 2, 1), ("group-000", None, 1, 1.0, 2, 2)]
+    df = spark.createDataFrame(rows, READINGS_SCHEMA)
+    assert as_readings(df, strict=False).count() == 1
+    with pytest.raises(Exception) as err:
+        as_readings(df).collect()
+    assert "reading without sensor_id" in str(err.value)
+    assert isinstance(err.value, PySparkException)

@@ -22,22 +22,35 @@ from tidemark.operators import windows as W
 from tidemark.operators.order_stats import kth_smallest
 from tidemark.operators.watermark import (
     DEFAULT_DELAY_MS,
+    Bucketing,
     final_watermark,
+    plan_buckets,
     running_max_before,
     with_watermark_ms,
 )
 from tidemark.plans.paths import readings
-from tidemark.sources.tables import read_sensors
+from tidemark.sources.tables import read_readings, read_sensors
 from tidemark.workspace import checkpointed
 
 DELAY_LADDER_MS = (0, 2_000, 5_000, 12_000, 30_000, 60_000, 300_000)
 ON_TIME_TARGETS = (0.5, 0.9, 0.99, 0.999, 1.0)
 
 
+def arrival_bucketing(spark: SparkSession, base_dir: str) -> Bucketing:
+    """Bucket width from the raw table's arrival span and size.
+
+    Any bucketing gives the same watermarks; taking the statistics from the
+    unfiltered column lets Parquet answer them from file footers when
+    aggregate pushdown is on.
+    """
+    return plan_buckets(read_readings(spark, base_dir).select("arrival_ms"))
+
+
 def watermarked(spark: SparkSession, base_dir: str, cols=("seq", "sensor_id", "sensor_group", "event_ms",
                                                           "reading", "arrival_ms"),
                 delay_ms: int = DEFAULT_DELAY_MS, **kw) -> DataFrame:
     df = readings(spark, base_dir).select(*dict.fromkeys([*cols, "event_ms", "arrival_ms", "seq"]))
+    kw.setdefault("bucketing", arrival_bucketing(spark, base_dir))
     return with_watermark_ms(df, delay_ms, **kw)
 
 
@@ -120,7 +133,8 @@ def minimum_watermark_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 def out_of_order_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor: readings arriving after a same-sensor reading with a later event time."""
     df = readings(spark, base_dir).select("sensor_id", "event_ms", "arrival_ms", "seq")
-    df = running_max_before(df, "event_ms", keys=("sensor_id",), out="earlier_max")
+    df = running_max_before(df, "event_ms", keys=("sensor_id",), out="earlier_max",
+                            bucketing=arrival_bucketing(spark, base_dir))
     back = F.col("earlier_max") > F.col("event_ms")
     return df.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -197,7 +211,8 @@ def window_emit_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     slide = W.SLIDING_SLIDE_MS
     n_windows = W.SLIDING_SIZE_MS // slide
     valid = readings(spark, base_dir).select("event_ms", "arrival_ms", "seq")
-    wm = with_watermark_ms(valid, DEFAULT_DELAY_MS, inclusive=True, floor_ms=None)
+    wm = with_watermark_ms(valid, DEFAULT_DELAY_MS, inclusive=True, floor_ms=None,
+                           bucketing=arrival_bucketing(spark, base_dir))
     covered = wm.groupBy(floor_to("watermark_ms", slide).alias("end")).agg(
         F.min("arrival_ms").alias("first_arrival"))
     ends = valid.groupBy(floor_to("event_ms", slide).alias("base")).agg(F.count(F.lit(1)).alias("_n")) \

@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 # functions, folds) aggregate many keys per task, so the object hash
 # aggregate should not fall back to sorting after a handful of keys;
 # adaptive execution coalesces the small shuffles of per-window results and
-# splits skewed partitions.
+# splits skewed partitions; Parquet answers min/max/count from file footers.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
