@@ -227,8 +227,8 @@ def hourly_sensor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'hourly_sensor_summary')}/table"
     write_hourly_summary(hourly_summary(readings(spark, base_dir)), path)
     out = spark.read.parquet(path)
-    return out.select("sensor_id", "hour_start_ms", "sensor_group", "n", "n_nan", "n_alerts",
-                      "min_reading", "max_reading", "avg_reading")
+    return out.select("sensor_id", F.col("hour_start_ms").cast("long").alias("hour_start_ms"), "sensor_group",
+                      "n", "n_nan", "n_alerts", "min_reading", "max_reading", "avg_reading")
 
 
 # Reference SQL (DuckDB dialect) over views named after the tables.

@@ -57,7 +57,10 @@ def ingest(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    """The table with event_hour taken from event_ms, not from the folder name's text."""
+    df = spark.read.parquet(table_path)
+    return df.select(*READING_COLUMNS, "event_time",
+                     ms_to_timestamp(floor_to("event_ms", HOUR_MS)).alias("event_hour"))
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
