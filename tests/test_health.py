@@ -1,9 +1,12 @@
 import math
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_rows
 from tidemark.plans import health as H
+from tidemark.plans.paths import readings as _readings
 from tidemark.plans import registry as R
 
 CASES = [
@@ -38,3 +41,17 @@ def test_silent_sensors(spark, sf):
     got = sorted(r["sensor_id"] for r in R.silent_sensors(spark, d).collect())
     want = sorted(r[0] for r in duck_rows(R.SILENT_SENSORS_SQL, d, ["sensor_id"]))
     assert got == want
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 7_000, 600_000, 10**12])
+def test_gaps_and_sessions_do_not_depend_on_buckets(spark, bucket_ms):
+    from tidemark.operators import sequences
+
+    d = data_dir("odd")
+    df = _readings(spark, d).select("sensor_id", "event_ms", "reading")
+    assert_same_rows(sequences.gaps(df, "sensor_id", "event_ms", 30_000, bucket_ms), H.SENSOR_GAPS_SQL, d)
+    alerts = H.alerts(spark, d).select("sensor_id", "event_ms", "reading")
+    s = sequences.session_starts(alerts, "sensor_id", "event_ms", 60_000, bucket_ms, out="start_ms")
+    out = s.groupBy("sensor_id", "start_ms").agg(
+        F.max("event_ms").alias("end_ms"), F.count(F.lit(1)).alias("n_alerts"), F.max("reading").alias("max_reading"))
+    assert_same_rows(out, H.ALERT_SESSIONS_SQL, d)

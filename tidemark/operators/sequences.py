@@ -2,10 +2,12 @@
 
 A `Window.partitionBy(key).orderBy(time)` sorts all rows of a key in one
 task, so one hot sensor would decide the run time of the whole job. Both
-operators here cut each key's timeline into fixed time buckets first:
-the row-level work runs per (key, bucket), and only one summary row per
-(key, bucket) takes part in the cross-bucket step, so a hot key spreads over
-as many tasks as it has buckets.
+operators here cut each key's timeline into time buckets first, with a
+width sized from the data so that no (key, bucket) holds more than about a
+million rows: the row-level work runs per (key, bucket), and only one
+summary row per (key, bucket) takes part in the cross-bucket step, so a hot
+key spreads over as many tasks as it has buckets. Results do not depend on
+the width.
 """
 
 from __future__ import annotations
@@ -18,13 +20,36 @@ from tidemark.functions.timecols import floor_to
 DEFAULT_BUCKET_MS = 600_000
 
 
+def plan_bucket_ms(df: DataFrame, time_col: str, rows_per_bucket: int = 1_000_000,
+                   min_ms: int = 1_000, max_ms: int = 86_400_000) -> int:
+    """Bucket width such that no key holds more than about `rows_per_bucket` rows per bucket.
+
+    With n rows spread over a span T of time, a key with a share f of the
+    rows has about f * n * w / T rows in a bucket of width w; w = T *
+    rows_per_bucket / n bounds that by rows_per_bucket for every key, even
+    one holding most rows. T is taken between the 1st and 99th percentile,
+    so a few far-off times (unset clocks) do not stretch it.
+    """
+    n = df.count()
+    if n == 0:
+        return DEFAULT_BUCKET_MS
+    lo, hi = df.approxQuantile(time_col, [0.01, 0.99], 0.001)
+    span = max(1.0, hi - lo)
+    width = int(span * rows_per_bucket / n)
+    return max(min_ms, min(max_ms, width))
+
+
 def gaps(df: DataFrame, key: str, time_col: str, gap_ms: int,
-         bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+         bucket_ms: int | None = None) -> DataFrame:
     """Pairs of consecutive distinct times a < b of one key with b - a > gap_ms.
 
-    Returns (key, gap_start_ms, gap_end_ms, gap_ms).
+    Returns (key, gap_start_ms, gap_end_ms, gap_ms). Without `bucket_ms` the
+    width comes from `plan_bucket_ms`.
     """
-    times = df.select(key, time_col).distinct().withColumn("_bucket", floor_to(time_col, bucket_ms))
+    times = df.select(key, time_col).distinct()
+    if bucket_ms is None:
+        bucket_ms = plan_bucket_ms(times, time_col)
+    times = times.withColumn("_bucket", floor_to(time_col, bucket_ms))
     inner = Window.partitionBy(key, "_bucket").orderBy(time_col)
     within = times.select(key, F.lag(time_col).over(inner).alias("a"), F.col(time_col).alias("b"))
     per_bucket = times.groupBy(key, "_bucket").agg(F.min(time_col).alias("_first"),
@@ -45,7 +70,7 @@ def gaps(df: DataFrame, key: str, time_col: str, gap_ms: int,
 
 
 def session_starts(df: DataFrame, key: str, time_col: str, gap_ms: int,
-                   bucket_ms: int = DEFAULT_BUCKET_MS, out: str = "session_start_ms") -> DataFrame:
+                   bucket_ms: int | None = None, out: str = "session_start_ms") -> DataFrame:
     """Tag each row with the start time of its gap session.
 
     Rows of one key sorted by time form a session until the next row is
@@ -55,6 +80,8 @@ def session_starts(df: DataFrame, key: str, time_col: str, gap_ms: int,
     which is a "last non-null" scan over the small per-bucket table.
     """
     gap = F.lit(int(gap_ms))
+    if bucket_ms is None:
+        bucket_ms = plan_bucket_ms(df, time_col)
     b = df.withColumn("_bucket", floor_to(time_col, bucket_ms))
     inner = Window.partitionBy(key, "_bucket").orderBy(time_col)
     prev = F.lag(time_col).over(inner)

@@ -15,6 +15,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+# For streaming state larger than executor memory (deduplication keys, the
+# revised-average windows, live panes at fleet scale): keep state in RocksDB
+# on local disk instead of the JVM heap. On small state the default store is
+# faster.
+LARGE_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
