@@ -111,23 +111,29 @@ def minimum_watermark_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smallest delay keeping each target share of readings on time.
 
     On time under D means lateness <= D, so the answer for share p is the
-    ceil(p * n)-th smallest of max(0, lateness): an exact order statistic,
-    found by radix select over the materialised lateness column.
+    ceil(p * n)-th smallest of max(0, lateness): an exact order statistic.
+    Almost every reading has lateness 0, so only the positive values are
+    materialised (in the checkpoint folder); a rank that falls among the
+    zeros answers 0, and the others are found by radix select over the
+    positive values with the zeros subtracted from the rank.
     """
-    lat = checkpointed(_lateness(spark, base_dir).select(
-        F.greatest(F.col("lateness_ms"), F.lit(0)).alias("lateness_ms")))
-    n = lat.agg(F.count(F.lit(1)).alias("n"))
+    n = readings(spark, base_dir).select(F.count(F.lit(1)).alias("n"))
+    positive = checkpointed(_lateness(spark, base_dir).filter(F.col("lateness_ms") > 0))
+    n_positive = positive.select(F.count(F.lit(1)))
     target_rows = [(float(p), Decimal(str(p))) for p in ON_TIME_TARGETS]
     schema = T.StructType([
         T.StructField("target", T.DoubleType()),
         T.StructField("p", T.DecimalType(10, 6)),
     ])
-    targets = spark.createDataFrame(target_rows, schema)
-    ranks = targets.withColumn("n", n.scalar()).select(
-        "target", F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("n"))).cast("long").alias("k"),
+    targets = spark.createDataFrame(target_rows, schema).withColumn("n", n.scalar())
+    ranks = targets.select(
+        "target",
+        (F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("n"))).cast("long")
+         - (F.col("n") - n_positive.scalar())).alias("k"),
     )
-    out = kth_smallest(lat, "lateness_ms", ranks, "k", "target")
-    return out.select("target", F.col("value").alias("delay_ms"))
+    among_zeros = ranks.filter(F.col("k") <= 0).select("target", F.lit(0).cast("long").alias("delay_ms"))
+    above = kth_smallest(positive, "lateness_ms", ranks.filter(F.col("k") > 0), "k", "target")
+    return among_zeros.unionByName(above.select("target", F.col("value").alias("delay_ms")))
 
 
 def out_of_order_readings(spark: SparkSession, base_dir: str) -> DataFrame:
