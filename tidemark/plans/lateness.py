@@ -169,7 +169,10 @@ def shard_watermarks(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings that count in none of their six sliding windows (the job's quarantine)."""
     df = watermarked(spark, base_dir, ("seq", "sensor_id", "event_ms", "arrival_ms"))
-    last_end = floor_to("event_ms", W.SLIDING_SLIDE_MS) + F.lit(W.SLIDING_SLIDE_MS)
+    # The latest window holding the row starts at floor(event, slide) and
+    # ends one window length later; if even that one was closed on arrival,
+    # the row counts nowhere.
+    last_end = floor_to("event_ms", W.SLIDING_SLIDE_MS) + F.lit(W.SLIDING_SIZE_MS)
     return df.filter(last_end <= F.col("watermark_ms")).select(
         "seq", "sensor_id", "event_ms", "arrival_ms", "watermark_ms")
 
@@ -321,7 +324,7 @@ FROM s
 
 STREAM_LATE_ROWS_SQL = WATERMARKED + """
 SELECT seq, sensor_id, event_ms, arrival_ms, watermark_ms FROM w
-WHERE event_ms - ((event_ms % 10000) + 10000) % 10000 + 10000 <= watermark_ms
+WHERE event_ms - ((event_ms % 10000) + 10000) % 10000 + 60000 <= watermark_ms
 """
 
 _COUNTED = WATERMARKED + """,
