@@ -48,13 +48,13 @@ def sliding_sensor_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arrival_group_max(df: DataFrame, size_ms: int = W.TUMBLING_MS) -> DataFrame:
-    """Path two as documented: per group, the rows that arrived in each 5 s of arrival time."""
+    """Per group, the maximum over the rows that arrived in each 5 s of arrival time."""
     df = W.tumbling_window(df, size_ms, time_col="arrival_ms")
     return W.group_max(df, "sensor_group").select("sensor_group", "window_start_ms", "ts_ms", "value")
 
 
 def clock_panes(df: DataFrame, size_ms: int = W.TUMBLING_MS) -> DataFrame:
-    """Path two as coded: event-time windows fired by the arrival clock.
+    """Per group, event-time windows fired by the arrival clock.
 
     Rows that arrive before the window's end form the on-time pane -1; each
     later row fires the window again on its own, as pane `seq` (copies of a
