@@ -225,8 +225,9 @@ def write_hourly_summary(summary: DataFrame, path: str) -> None:
 def hourly_sensor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roll readings up per sensor and event hour, store them by hour and read the table back."""
     path = f"{run_folder(spark, 'hourly_sensor_summary')}/table"
-    write_hourly_summary(hourly_summary(readings(spark, base_dir)), path)
-    out = spark.read.parquet(path)
+    summary = hourly_summary(readings(spark, base_dir))
+    write_hourly_summary(summary, path)
+    out = spark.read.schema(summary.schema).parquet(path)
     return out.select("sensor_id", F.col("hour_start_ms").cast("long").alias("hour_start_ms"), "sensor_group",
                       "n", "n_nan", "n_alerts", "min_reading", "max_reading", "avg_reading")
 

@@ -103,8 +103,8 @@ def watermark_delay_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         for d in DELAY_LADDER_MS
     ])).alias("x")
     out = counts.select("n_rows", ladder).select("x.delay_ms", "n_rows", "x.n_late")
-    return out.withColumn("late_share", F.col("n_late") / F.col("n_rows")) \
-        .select("delay_ms", "n_rows", "n_late", "late_share")
+    share = F.try_divide(F.col("n_late").cast("double"), F.col("n_rows").cast("double"))
+    return out.withColumn("late_share", share).select("delay_ms", "n_rows", "n_late", "late_share")
 
 
 def minimum_watermark_delay(spark: SparkSession, base_dir: str) -> DataFrame:

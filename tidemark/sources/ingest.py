@@ -16,12 +16,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.timecols import floor_to, ms_to_timestamp
 from tidemark.sources.tables import READING_COLUMNS, READINGS_SCHEMA, invalid_readings, valid_readings
 
 HOUR_MS = 3_600_000
 TABLE_COLUMNS = [*READING_COLUMNS, "event_time", "event_hour"]
+TABLE_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("event_time", T.TimestampType()),
+                             T.StructField("event_hour", T.TimestampType())])
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,7 +61,7 @@ def ingest(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The table with event_hour taken from event_ms, not from the folder name's text."""
-    df = spark.read.parquet(table_path)
+    df = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     return df.select(*READING_COLUMNS, "event_time",
                      ms_to_timestamp(floor_to("event_ms", HOUR_MS)).alias("event_hour"))
 
