@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import console, feeds, health, lateness, paths, registry
+from tidemark.plans import console, feeds, health, jobs, lateness, paths, registry
 from tidemark.sources.tables import CONSOLE_LINES_SCHEMA, READINGS_SCHEMA, SENSORS_SCHEMA
 
 QUERIES = [
@@ -41,3 +41,13 @@ def test_empty_tables(spark, empty_tables, query):
         assert all(r["late_share"] is None for r in rows)
     else:
         assert rows == []
+
+
+JOBS = [jobs.alert_job, jobs.group_max_clock_job, jobs.group_max_arrival_job, jobs.sensor_avg_job,
+        jobs.stream_late_quarantine, jobs.event_time_app, jobs.event_time_app_compact,
+        jobs.dedup_deliveries, jobs.latest_reading_per_sensor, jobs.corrected_sensor_avg]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_streaming_jobs_on_empty_tables(spark, empty_tables, job):
+    assert job(spark, empty_tables).collect() == []

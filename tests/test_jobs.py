@@ -153,5 +153,5 @@ def test_stateful_restart_and_late_copies(spark, scratch_dir):
     stateful._run(stateful.run_upsert(stateful.latest_per_sensor_updates(
         readings_stream(spark, feed, "*.parquet", 1)), folder))
     from tidemark.streaming.replay import read_output
-    got = stateful.merged_latest(read_output(spark, folder, "updates"))
+    got = stateful.merged_latest(read_output(spark, folder, "updates", schema=stateful.LATEST_UPDATES_SCHEMA))
     assert_same_rows(got, jobs.LATEST_READING_PER_SENSOR_SQL, d)

@@ -30,6 +30,9 @@ from tidemark.sources.tables import READING_COLUMNS, valid_readings
 from tidemark.streaming.replay import read_output, write_batch
 
 DEDUP_DELAY = "1 hour"
+LATEST_UPDATES_SCHEMA = ("sensor_id string, row struct<sensor_group:string,sensor_id:string,event_ms:bigint,"
+                         "reading:double,arrival_ms:bigint,seq:bigint>")
+CORRECTED_UPDATES_SCHEMA = "sensor_id string, window_start_ms bigint, value double, n bigint"
 WINNER_ORDER = ("event_ms", "arrival_ms", "seq")
 
 
@@ -100,12 +103,12 @@ def run_upsert(updates: DataFrame, folder: str, available_now: bool = True):
 
 def latest_reading_table(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     _run(run_upsert(latest_per_sensor_updates(stream), folder))
-    return merged_latest(read_output(spark, folder, "updates"))
+    return merged_latest(read_output(spark, folder, "updates", schema=LATEST_UPDATES_SCHEMA))
 
 
 def corrected_avg_table(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     _run(run_upsert(corrected_avg_updates(stream), folder))
-    return merged_corrected(read_output(spark, folder, "updates"))
+    return merged_corrected(read_output(spark, folder, "updates", schema=CORRECTED_UPDATES_SCHEMA))
 
 
 def dedup_table(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
