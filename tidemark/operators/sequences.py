@@ -46,10 +46,10 @@ def gaps(df: DataFrame, key: str, time_col: str, gap_ms: int,
     Returns (key, gap_start_ms, gap_end_ms, gap_ms). Without `bucket_ms` the
     width comes from `plan_bucket_ms`.
     """
-    times = df.select(key, time_col).distinct()
     if bucket_ms is None:
-        bucket_ms = plan_bucket_ms(times, time_col)
-    times = times.withColumn("_bucket", floor_to(time_col, bucket_ms))
+        # Sized on the input rows: distinct times per key are never more.
+        bucket_ms = plan_bucket_ms(df.select(time_col), time_col)
+    times = df.select(key, time_col).distinct().withColumn("_bucket", floor_to(time_col, bucket_ms))
     inner = Window.partitionBy(key, "_bucket").orderBy(time_col)
     within = times.select(key, F.lag(time_col).over(inner).alias("a"), F.col(time_col).alias("b"))
     per_bucket = times.groupBy(key, "_bucket").agg(F.min(time_col).alias("_first"),
