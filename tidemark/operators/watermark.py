@@ -44,6 +44,14 @@ class Bucketing:
         return F.floor((F.col(arrival) - F.lit(self.origin_ms)) / F.lit(self.width_ms)).cast("long")
 
 
+def _parallelism(df: DataFrame) -> int:
+    """Default parallelism of the session (shuffle partitions where the context is not reachable)."""
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def plan_buckets(df: DataFrame, arrival: str = "arrival_ms", rows_per_bucket: int = 2_000_000,
                  max_buckets: int = 200_000, min_buckets: int | None = None) -> Bucketing:
     """Choose the bucket width from the span and the number of rows (one small aggregate)."""
@@ -51,7 +59,7 @@ def plan_buckets(df: DataFrame, arrival: str = "arrival_ms", rows_per_bucket: in
     if lo is None:
         return Bucketing(0, 1)
     if min_buckets is None:
-        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+        min_buckets = 4 * _parallelism(df)
     want = min(max_buckets, max(min_buckets, -(-n // rows_per_bucket)))
     span = hi - lo + 1
     width = max(1, -(-span // want))

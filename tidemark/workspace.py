@@ -20,7 +20,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        master = spark.sparkContext.master
+        try:
+            master = spark.sparkContext.master
+        except Exception:
+            master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a folder every executor can reach"
