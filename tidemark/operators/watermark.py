@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_DELAY_MS = 12_000
+_NONE = -(2**63)  # stands for "no earlier row" inside the running maximum
 ARRIVAL_ORDER = ("arrival_ms", "seq")
 
 
@@ -91,14 +92,19 @@ def running_max_before(df: DataFrame, value: str = "event_ms", order=ARRIVAL_ORD
         run = F.max(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         fix = F.max
     else:
-        run = F.max(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
+        # "No earlier row" must survive the tie correction: a null would be
+        # skipped by min() and let a copy see its own value.
+        run = F.coalesce(F.max(value).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(_NONE))
         fix = F.min
     ties = Window.partitionBy(*keys, "_bucket", *order)
     joined = tagged.join(prefix if keys else F.broadcast(prefix), [*keys, "_bucket"], "left")
+    fixed = F.col("_run")
     return (
         joined
         .withColumn("_run", run)
         .withColumn("_run", fix("_run").over(ties))
+        .withColumn("_run", F.when(fixed != F.lit(_NONE), fixed))
         .withColumn(out, F.greatest(F.col("_before"), F.col("_run")))
         .drop("_bucket", "_before", "_run")
     )
