@@ -155,3 +155,18 @@ def test_stateful_restart_and_late_copies(spark, scratch_dir):
     from tidemark.streaming.replay import read_output
     got = stateful.merged_latest(read_output(spark, folder, "updates", schema=stateful.LATEST_UPDATES_SCHEMA))
     assert_same_rows(got, jobs.LATEST_READING_PER_SENSOR_SQL, d)
+
+
+def test_arrival_windows_across_batches(spark, scratch_dir):
+    d = data_dir("odd")
+    slices = _split_by_arrival(spark, d, f"{scratch_dir}/slices", 4)
+    feed = f"{scratch_dir}/feed"
+    os.makedirs(feed)
+    for i, path in enumerate(slices):
+        name = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.link(f"{path}/{name}", f"{feed}/slice-{i}.parquet")
+    job = run_replay(spark, feed, f"{scratch_dir}/job", branches=("proc",), group_windows="arrival",
+                     file_name="*.parquet", max_files_per_trigger=1)
+    out = job.output(spark, "proc")
+    assert out.select("batch_id").distinct().count() >= 4
+    assert_same_rows(out, paths.ARRIVAL_GROUP_MAX_SQL, d, ["sensor_group", "window_start_ms", "ts_ms", "value"])
