@@ -55,3 +55,20 @@ def test_gaps_and_sessions_do_not_depend_on_buckets(spark, bucket_ms):
     out = s.groupBy("sensor_id", "start_ms").agg(
         F.max("event_ms").alias("end_ms"), F.count(F.lit(1)).alias("n_alerts"), F.max("reading").alias("max_reading"))
     assert_same_rows(out, H.ALERT_SESSIONS_SQL, d)
+
+
+def test_hourly_rerun_replaces_only_its_hours(spark, scratch_dir):
+    d = data_dir("odd")
+    valid = _readings(spark, d)
+    path = f"{scratch_dir}/hourly"
+    H.write_hourly_summary(H.hourly_summary(valid), path)
+    before = {(r["sensor_id"], r["hour_start_ms"]): r["n"] for r in spark.read.parquet(path).collect()}
+    hours = sorted({h for _, h in before})
+    assert len(hours) >= 2
+    last = hours[-1]
+    # Rerun over the last hour only, with half of its rows.
+    part = valid.filter((F.col("event_ms") >= last) & (F.col("seq") % 2 == 0))
+    H.write_hourly_summary(H.hourly_summary(part), path)
+    after = {(r["sensor_id"], r["hour_start_ms"]): r["n"] for r in spark.read.parquet(path).collect()}
+    assert {k: v for k, v in after.items() if k[1] != last} == {k: v for k, v in before.items() if k[1] != last}
+    assert sum(v for k, v in after.items() if k[1] == last) < sum(v for k, v in before.items() if k[1] == last)
