@@ -84,3 +84,20 @@ def test_generated_stream_equals_table(spark, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     want = sorted(tuple(r) for r in generate.generate_readings(sensors, ticks=ticks).collect())
     assert got == want
+
+
+def test_generated_rows_are_never_behind_the_watermark(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.watermark import with_watermark_ms
+    from tidemark.sources import generate
+    from tidemark.sources.tables import read_sensors
+
+    sensors = read_sensors(spark, data_dir("sf0.001"))
+    rows = generate.generate_readings(sensors, ticks=40)
+    n_sensors = sensors.count()
+    per_tick = rows.groupBy(((F.col("seq") / n_sensors).cast("long")).alias("tick")).agg(
+        F.count_distinct("sensor_id").alias("n"))
+    assert {r["n"] for r in per_tick.collect()} == {n_sensors}
+    marked = with_watermark_ms(rows, 12_000)
+    assert marked.filter(F.col("event_ms") < F.col("watermark_ms")).count() == 0
