@@ -38,3 +38,12 @@ def test_global_row_number(spark, n_ranges):
     got = {r["id"]: r["rank"] for r in global_row_number(df, "id", n_ranges=n_ranges).collect()}
     ordered = sorted(ids, key=lambda s: s.encode("utf-8"))
     assert got == {s: i for i, s in enumerate(ordered)}
+
+
+def test_kth_smallest_with_value_bound(spark):
+    values = [0, 5, 5, 70_000, 2**20, 2**33 + 7]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    targets = spark.createDataFrame([(float(k), k) for k in range(1, 7)], "target double, k long")
+    got = {r["target"]: r["value"] for r in
+           kth_smallest(df, "v", targets, "k", "target", max_value=max(values)).collect()}
+    assert got == {float(k): sorted(values)[k - 1] for k in range(1, 7)}

@@ -25,20 +25,24 @@ _SHIFTS = (48, 32, 16, 0)
 
 
 def kth_smallest(values: DataFrame, value_col: str, targets: DataFrame,
-                 rank_col: str = "k", key_col: str = "target") -> DataFrame:
+                 rank_col: str = "k", key_col: str = "target", max_value: int | None = None) -> DataFrame:
     """For each target row (key, k), the k-th smallest (1-based) of `values[value_col]`.
 
     Values must be non-negative and fit in a signed 64-bit integer. Targets
-    whose rank exceeds the number of values get no row.
-    Returns columns (key_col, "value").
+    whose rank exceeds the number of values get no row. With `max_value`
+    (an upper bound of the values), the levels above its highest digit are
+    skipped. Returns columns (key_col, "value").
     """
+    shifts = _SHIFTS
+    if max_value is not None:
+        shifts = tuple(sh for sh in _SHIFTS if sh == 0 or (max_value >> sh) > 0)
     v = values.select(F.col(value_col).cast("long").alias("_v"))
     state = targets.select(
         F.col(key_col).alias("_key"),
         F.col(rank_col).cast("long").alias("_need"),
         F.lit(0).cast("long").alias("_prefix"),
     )
-    for shift in _SHIFTS:
+    for shift in shifts:
         upper = shift + _DIGIT_BITS
         prefix_of_v = F.shiftrightunsigned("_v", upper) if upper < 64 else F.lit(0).cast("long")
         digit_of_v = F.shiftrightunsigned("_v", shift).bitwiseAND(F.lit((1 << _DIGIT_BITS) - 1))

@@ -132,7 +132,8 @@ def minimum_watermark_delay(spark: SparkSession, base_dir: str) -> DataFrame:
          - (F.col("n") - n_positive.scalar())).alias("k"),
     )
     among_zeros = ranks.filter(F.col("k") <= 0).select("target", F.lit(0).cast("long").alias("delay_ms"))
-    above = kth_smallest(positive, "lateness_ms", ranks.filter(F.col("k") > 0), "k", "target")
+    top = positive.agg(F.max("lateness_ms")).first()[0] or 0
+    above = kth_smallest(positive, "lateness_ms", ranks.filter(F.col("k") > 0), "k", "target", max_value=top)
     return among_zeros.unionByName(above.select("target", F.col("value").alias("delay_ms")))
 
 
