@@ -1,0 +1 @@
+"""Event-time analytics for late, out-of-order sensor readings on Apache Spark."""
