@@ -47,21 +47,32 @@ def reading_columns(seq, tick_ms, seed: int = SEED) -> list[Column]:
     ]
 
 
-def ranked_sensors(sensors: DataFrame) -> DataFrame:
+# Generated rows per task: each sensor range explodes into this many rows at most.
+ROWS_PER_TASK = 5_000_000
+
+
+def ranked_sensors(sensors: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """Registry rows with `rank` 0..N-1 by sensor_id in byte order, and `n_sensors`.
 
     The registry grows with the fleet, so it is ranked by range partitions
     rather than one global window.
     """
     reg = sensors.select("sensor_id", "sensor_group")
-    ranked = global_row_number(reg, "sensor_id", "rank")
+    ranked = global_row_number(reg, "sensor_id", "rank", n_ranges=n_ranges)
     return ranked.withColumn("n_sensors", reg.select(F.count(F.lit(1))).scalar())
 
 
 def generate_readings(sensors: DataFrame, seed: int = SEED, start_ms: int = START_MS,
                       ticks: int = TICKS, interval_ms: int = INTERVAL_MS) -> DataFrame:
-    """One reading per registered sensor and tick, with seq = tick * N + rank."""
-    ranked = ranked_sensors(sensors)
+    """One reading per registered sensor and tick, with seq = tick * N + rank.
+
+    Each range of sensors explodes into its rows inside one task, so the
+    number of ranges is sized to keep a task near `ROWS_PER_TASK` rows.
+    """
+    spark = sensors.sparkSession
+    n = sensors.count()
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranked = ranked_sensors(sensors, n_ranges=max(default, -(-n * ticks // ROWS_PER_TASK)))
     rows = ranked.select("sensor_id", "sensor_group", "rank", "n_sensors",
                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks - 1).cast("long"))).alias("tick"))
     rows = rows.select(
