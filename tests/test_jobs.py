@@ -72,7 +72,7 @@ def test_restart_gives_same_output_as_one_run(spark, scratch_dir):
 
     add(0)
     add(1)
-    run_replay(spark, feed, folder, file_name="*.parquet", max_files_per_trigger=1, flush=False)
+    run_replay(spark, feed, folder, file_name="*.parquet", max_files_per_trigger=1)
     add(2)
     job = run_replay(spark, feed, folder, file_name="*.parquet", max_files_per_trigger=1)
     batch_ids = {r[0] for r in job.output(spark, "progress").select("batch_id").collect()}
@@ -83,7 +83,7 @@ def test_restart_gives_same_output_as_one_run(spark, scratch_dir):
     assert_same_rows(alerts, "SELECT seq, arrival_ms FROM readings WHERE sensor_group IS NOT NULL AND "
                      "sensor_id IS NOT NULL AND event_ms IS NOT NULL AND reading > 100.0 AND "
                      "reading::VARCHAR <> 'nan'", d)
-    assert_same_rows(job.output(spark, "proc"), paths.CLOCK_PANES_SQL, d,
+    assert_same_rows(job.output(spark, "proc", include_open=True), paths.CLOCK_PANES_SQL, d,
                      ["sensor_group", "window_start_ms", "pane", "ts_ms", "value"])
     assert_same_rows(job.output(spark, "quarantine"), lateness.STREAM_LATE_ROWS_SQL, d,
                      ["seq", "sensor_id", "event_ms", "arrival_ms", "watermark_ms"])
@@ -167,6 +167,6 @@ def test_arrival_windows_across_batches(spark, scratch_dir):
         os.link(f"{path}/{name}", f"{feed}/slice-{i}.parquet")
     job = run_replay(spark, feed, f"{scratch_dir}/job", branches=("proc",), group_windows="arrival",
                      file_name="*.parquet", max_files_per_trigger=1)
-    out = job.output(spark, "proc")
-    assert out.select("batch_id").distinct().count() >= 4
+    assert job.output(spark, "proc").select("batch_id").distinct().count() >= 4
+    out = job.output(spark, "proc", include_open=True)
     assert_same_rows(out, paths.ARRIVAL_GROUP_MAX_SQL, d, ["sensor_group", "window_start_ms", "ts_ms", "value"])
