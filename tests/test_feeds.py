@@ -101,3 +101,16 @@ def test_generated_rows_are_never_behind_the_watermark(spark):
     assert {r["n"] for r in per_tick.collect()} == {n_sensors}
     marked = with_watermark_ms(rows, 12_000)
     assert marked.filter(F.col("event_ms") < F.col("watermark_ms")).count() == 0
+
+
+def test_events_delay_scales_with_k(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources import generate
+    from tidemark.sources.tables import read_events
+
+    events = read_events(spark, data_dir("sf0.001"))
+    out = generate.events_as_readings(events, k=1440)
+    want = (F.col("seq") * 7919) % 6000 * 1440
+    assert out.filter((F.col("arrival_ms") - F.col("event_ms")) != want).count() == 0
+    assert out.count() == events.filter("ts IS NOT NULL AND user_id IS NOT NULL AND value IS NOT NULL").count()
