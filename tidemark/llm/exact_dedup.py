@@ -76,7 +76,10 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
                                            F.count(F.lit(1)).alias("group_size"))
     index.append(groups)
-    verdicts = groups.select("digest", "group_size").join(index.read(), "digest")
+    # Written first, so that the last join reads two shuffles, and Spark can
+    # split the partition of a text with very many copies.
+    verdicts = stored(groups.select("digest", "group_size").join(index.read(), "digest"),
+                      "text_verdicts")
     return digests.join(verdicts, "digest").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest",
