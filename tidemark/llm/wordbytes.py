@@ -108,3 +108,18 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The indices start, start + 1, ... (count of them) of every span, joined."""
     before = np.cumsum(counts) - counts
     return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """find_words and word_hashes in blocks, so that temporary arrays stay small."""
+    parts, hashes, before = [], [np.zeros(0, np.uint64)], 0
+    for a, b in row_blocks(offsets, 1 << 20):
+        block = data[offsets[a]: offsets[b]]
+        words = find_words(block, offsets[a: b + 1] - offsets[a])
+        hashes.append(word_hashes(block, words))
+        parts.append(Words(words.starts + offsets[a], words.ends + offsets[a],
+                           words.rows[:-1] + before))
+        before += len(words.starts)
+    joined = [np.concatenate([np.zeros(0, np.int64), *column]) for column in zip(*parts)]
+    starts, ends, rows = joined or [np.zeros(0, np.int64)] * 3
+    return Words(starts, ends, np.append(rows, before)), np.concatenate(hashes)
