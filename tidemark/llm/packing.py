@@ -58,10 +58,10 @@ class WordTokenizer:
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(counts.sum()))
         firsts = len(self.ids) + np.cumsum(counts) - counts
-        order = np.argsort(known := np.concatenate([self.words, words]))
-        self.words = known[order]
-        self.firsts = np.concatenate([self.firsts, firsts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        place = np.searchsorted(self.words, words)  # both are sorted
+        self.words = np.insert(self.words, place, words)
+        self.firsts = np.insert(self.firsts, place, firsts)
+        self.counts = np.insert(self.counts, place, counts)
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, content: str = "tokens") ->
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             data, offsets = text_bytes(batch.column("text"))
-            for a, b in row_blocks(offsets, 2 << 20):
+            for a, b in row_blocks(offsets, 4 << 20):
                 ids, edges = _tokenizer(tokenizer).encode(
                     data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
                 for doc_id, start, end in zip(doc_ids[a:b], edges, edges[1:]):
