@@ -13,6 +13,7 @@ from tidemark.workspace import run_folder
 SPACES = r"[\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,11 +39,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs its own tasks only. Shuffle
     files of the write are freed as soon as it ends, so the steps of a job
-    don't add up on local disks.
+    don't add up on local disks. Python functions in `df` get batches of about
+    8 MB, however long the texts are.
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
-    with session_setting(spark, _FREE_SHUFFLES, "true"):
+    with (session_setting(spark, _FREE_SHUFFLES, "true"),
+          session_setting(spark, _BATCH_BYTES, str(8 << 20))):
         df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

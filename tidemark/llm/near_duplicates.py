@@ -39,6 +39,7 @@ BLOCK_BYTES = 8 << 20
 # most frequent of them, up to the bound, are kept in memory everywhere.
 FREQUENT_IN_BLOCK = 4
 MOST_FREQUENT = 500_000
+PARTS = 64  # ranges of hashes whose shingles are counted for the suffix filter
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -64,6 +65,12 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
+def _parts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 64 equal ranges of hashes, as 16-bit integers."""
+    edges = np.searchsorted(shingles, np.arange(PARTS, dtype=np.uint64) << np.uint64(58))
+    return np.minimum(np.diff(edges, append=len(shingles)), 65535).astype("<u2").tobytes()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
@@ -75,17 +82,19 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
     """One pass over the texts with two kinds of rows.
 
-    doc_id, size and set_key of every document; and shingle with the number of
-    documents that have it, for those frequent in one block (set_key is null).
+    doc_id, size, set_key and parts (see _parts) of every document; and shingle
+    with the number of documents that have it, for those frequent in one block
+    (set_key is null).
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "size", "set_key", "shingle"]
+        names = ["doc_id", "size", "set_key", "parts", "shingle"]
         for batch, sets in _blocks(batches, width):
             nothing = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                 pa.array(map(_set_key, sets), pa.int64()), nothing], names=names)
+                 pa.array(map(_set_key, sets), pa.int64()),
+                 pa.array(map(_parts, sets), pa.binary()), nothing], names=names)
             every = np.sort(np.concatenate(sets))
             heads = np.flatnonzero(np.diff(every, prepend=~every[:1]))
             counts = np.diff(np.append(heads, len(every)))
@@ -93,9 +102,11 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
             nothing = pa.nulls(int(often.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [nothing, pa.array(counts[often], pa.int64()), nothing,
-                 pa.array(every[heads[often]].view(np.int64))], names=names)
+                 pa.nulls(len(nothing), pa.binary()), pa.array(every[heads[often]].view(np.int64))],
+                names=names)
 
-    return docs.mapInArrow(summarise, "doc_id bigint, size bigint, set_key bigint, shingle bigint")
+    return docs.mapInArrow(summarise, "doc_id bigint, size bigint, set_key bigint, "
+                                      "parts binary, shingle bigint")
 
 
 def _frequent(summaries: DataFrame) -> np.ndarray:
@@ -147,25 +158,41 @@ def _may_match(size_a: Column, place_a: Column, size_b: Column, place_b: Column,
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets have a Jaccard similarity of at least percent / 100."""
-    total = len(a) + len(b)
-    # Suffix filter: cut the range of hashes into parts; in each, the sets
-    # differ by at least the difference of their counts.
-    cuts = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
-    counts = np.diff(np.searchsorted(a, cuts) - np.searchsorted(b, cuts),
-                     prepend=0, append=len(a) - len(b))
-    if (100 + percent) * (total - int(np.abs(counts).sum())) < 2 * percent * total:
-        return False
     both = np.sort(np.concatenate([a, b]))
     common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= percent * (total - common)
+    return 100 * common >= percent * (len(both) - common)
+
+
+def _suffix_filter(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sets are spread too differently over the ranges of hashes.
+
+    In every range, two sets differ by at least the difference of their counts.
+    """
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2")
+                    .reshape(-1, PARTS).astype(np.int64) for c in ("parts_a", "parts_b"))
+            total = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy())
+            most_common = total - np.abs(a - b).sum(axis=1)  # twice the shared shingles
+            keep = (100 + percent) * most_common >= 2 * percent * total
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    parts = nodes.select("set_key", "size", "parts")
+    return (pairs.join(parts.toDF("b", "size_b", "parts_b"), "b")
+            .join(parts.toDF("a", "size_a", "parts_a"), "a")
+            .select("a", "b", "size_a", "size_b", "parts_a", "parts_b")
+            .mapInArrow(alike, "a bigint, b bigint"))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int,
            percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar, each verified once.
 
-    `nodes` gives one doc_id for each set_key; only those texts are read again.
+    `nodes` describes each set_key and gives one doc_id that has it; only
+    texts of pairs that pass the suffix filter are read again.
     """
+    pairs = stored(_suffix_filter(nodes, pairs, percent), "filtered_pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in _blocks(batches, width):
@@ -201,7 +228,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     summaries = stored(_summaries(docs, width), "shingle_summaries")
     sizes = summaries.where("set_key is not null")
-    nodes = sizes.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("node_id"))
+    nodes = stored(sizes.where("size > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("node_id"), F.first("size").alias("size"),
+        F.first("parts").alias("parts")), "shingle_set_nodes")
     tokens = stored(_prefixes(docs, _frequent(summaries), width, percent), "prefix_shingles")
 
     # Of the sets that share a prefix shingle, the hub has it earliest.
@@ -239,12 +268,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = links.union(_links(docs, nodes, more, width, percent))
 
     groups = components(links).toDF("set_key", "component")
-    named = nodes.join(groups, "set_key", "left").withColumn(
+    named = nodes.select("set_key", "node_id").join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.groupBy("component").agg(F.min("node_id").alias("component_id"))
     named = stored(named.join(smallest, "component").select("set_key", "component_id"),
                    "near_duplicate_groups")
-    return sizes.join(named, "set_key", "left").select(
+    return sizes.drop("parts").join(named, "set_key", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         .alias("component_id"))

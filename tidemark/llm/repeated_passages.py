@@ -31,7 +31,7 @@ from tidemark.llm.wordbytes import hashed_words, mix, row_blocks, span_hashes, t
 WIDTH = 13
 SEED_WORDS = 3  # length of a minimiser
 BLOCK_BYTES = 8 << 20  # text compared before anything travels
-BUCKET_BYTES = 4 << 20  # source text per bucket; about three times as much arrives
+BUCKET_BYTES = 2 << 20  # source text per bucket; about three times as much arrives
 _NO_ID = np.iinfo(np.int64).max  # a null doc_id comes after all others
 
 # Runs of windows of one document. `text` holds their words; it is null for

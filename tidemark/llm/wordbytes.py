@@ -39,7 +39,7 @@ _inverses = np.ones(1, np.uint64)
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
-        size = max(n, 2 * len(_powers))
+        size = n + (n >> 3)
         for_each = np.full(size, _BASE, np.uint64), np.full(size, _INVERSE, np.uint64)
         for steps in for_each:
             steps[0] = 1
