@@ -26,25 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
+from tidemark.llm.window_runs import (
+    FOUND, NO_ID, RUNS, group_runs, parcel, unpack, window_starts,
+)
 from tidemark.llm.wordbytes import hashed_words, mix, row_blocks, span_hashes, text_bytes
 
 WIDTH = 13
 SEED_WORDS = 3  # length of a minimiser
 BLOCK_BYTES = 8 << 20  # text compared before anything travels
 BUCKET_BYTES = 2 << 20  # source text per bucket; about three times as much arrives
-_NO_ID = np.iinfo(np.int64).max  # a null doc_id comes after all others
-
-# Runs of windows of one document. `text` holds their words; it is null for
-# windows already known to be repeated.
-_RUNS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int64()),
-                   ("windows", pa.int64()), ("text", pa.large_binary())])
-
-
-def _window_starts(rows: np.ndarray, width: int) -> np.ndarray:
-    """First words of all windows, given the number of words before each row."""
-    counts = np.maximum(np.diff(rows) - width + 1, 0)
-    before = np.cumsum(counts) - counts
-    return np.repeat(rows[:-1] - before, counts) + np.arange(int(counts.sum()))
 
 
 def repeated(words: np.ndarray, starts: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
@@ -77,28 +67,11 @@ def _minimisers(words: np.ndarray, width: int) -> np.ndarray:
     return low
 
 
-def _runs(starts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of consecutive starts with equal `same` begin, and how long they are."""
-    fresh = np.ones(len(starts), bool)
-    fresh[1:] = starts[1:] != starts[:-1] + 1
-    for column in same:
-        fresh[1:] |= column[1:] != column[:-1]
-    heads = np.flatnonzero(fresh)
-    return heads, np.diff(np.append(heads, len(starts)))
-
-
-def _pack(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, _RUNS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
 def _send(buckets: int, width: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").fill_null(_NO_ID).to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             keys = batch.column("text_key").to_numpy(zero_copy_only=False)
             for a, b in row_blocks(offsets, BLOCK_BYTES):
                 yield from block(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a],
@@ -106,7 +79,7 @@ def _send(buckets: int, width: int):
 
     def block(data, offsets, ids, keys) -> Iterator[pa.RecordBatch]:
         words, hashes = hashed_words(data, offsets)
-        starts = _window_starts(words.rows, width)
+        starts = window_starts(words.rows, width)
         rows = np.searchsorted(words.rows, starts, "right") - 1
         known = repeated(hashes, starts, ids[rows], width)
 
@@ -115,17 +88,17 @@ def _send(buckets: int, width: int):
             return pa.Table.from_arrays(
                 [pa.array(ids[row]), pa.array(keys[row]),
                  pa.array(starts[at] - words.rows[row]), pa.array(lengths),
-                 pa.array(texts, pa.large_binary())], schema=_RUNS)
+                 pa.array(texts, pa.large_binary())], schema=RUNS)
 
         parcels = []
         settled = np.flatnonzero(known)
-        heads, lengths = _runs(starts[settled])
+        heads, lengths = group_runs(starts[settled])
         if len(heads):
             bucket = int(hashes[0] % np.uint64(buckets))
             parcels.append((bucket, described(settled[heads], lengths, [None] * len(heads))))
         open_ = np.flatnonzero(~known)
         least = _minimisers(hashes, width)[starts[open_]]
-        heads, lengths = _runs(starts[open_], least)
+        heads, lengths = group_runs(starts[open_], least)
         bucket = (least[heads] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         heads, lengths, bucket = open_[heads][order], lengths[order], bucket[order]
@@ -136,28 +109,22 @@ def _send(buckets: int, width: int):
             texts = [raw[i:j] for i, j in zip(words.starts[starts[heads[a:b]]].tolist(),
                                               words.ends[last[a:b]].tolist())]
             parcels.append((int(bucket[a]), described(heads[a:b], lengths[a:b], texts)))
-        for number, table in parcels:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number], pa.int64()), pa.array([_pack(table)], pa.binary())],
-                names=["bucket", "runs"])
+        yield from (parcel(*p) for p in parcels)
 
     return send
 
 
 def _compare(width: int):
     def compare(parcels: pa.Table) -> pa.Table:
-        tables = [pa.ipc.open_stream(p.as_buffer()).read_all() for p in parcels.column("runs")]
-        runs = pa.concat_tables(tables).combine_chunks()
-        settled = runs.filter(runs["text"].is_null()).drop_columns("text")
-        runs = runs.filter(runs["text"].is_valid())
+        runs, settled = unpack(parcels)
         if not len(runs):
             return settled
-        words, hashes = hashed_words(*text_bytes(runs["text"].combine_chunks()))
-        starts = _window_starts(words.rows, width)
+        words, hashes = hashed_words(*text_bytes(runs["text"].chunk(0)))
+        starts = window_starts(words.rows, width)
         row = np.searchsorted(words.rows, starts, "right") - 1
         ids = runs["doc_id"].to_numpy()
         hit = np.flatnonzero(repeated(hashes, starts, ids[row], width))
-        heads, lengths = _runs(starts[hit])
+        heads, lengths = group_runs(starts[hit])
         at, row = starts[hit[heads]], row[hit[heads]]
         found = pa.Table.from_arrays(
             [pa.array(ids[row]), pa.array(runs["text_key"].to_numpy()[row]),
@@ -178,7 +145,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     parcels = docs.select("doc_id", "text_key", "text").mapInArrow(
         _send(buckets, width), "bucket bigint, runs binary")
     return parcels.groupBy("bucket").applyInArrow(
-        _compare(width), "doc_id bigint, text_key bigint, first bigint, windows bigint")
+        _compare(width), FOUND)
 
 
 def _cut(width: int):
@@ -216,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     spans = found.groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("first", "windows")).alias("spans")).withColumnsRenamed(
             {"doc_id": "span_id", "text_key": "span_key"})
-    same = ((F.coalesce("doc_id", F.lit(int(_NO_ID))) == F.col("span_id"))
+    same = ((F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("span_id"))
             & (F.col("text_key") == F.col("span_key")))
     return docs.join(spans, same, "left").select("doc_id", "text", "spans").mapInArrow(
         _cut(width), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
