@@ -35,10 +35,9 @@ from tidemark.llm.wordbytes import (
 )
 
 BLOCK_BYTES = 8 << 20
-# Shingles in at least so many documents of one block count as frequent; the
-# most frequent of them, up to the bound, are kept in memory everywhere.
-FREQUENT_IN_BLOCK = 4
-MOST_FREQUENT = 500_000
+# Shingles in several sets of one block count as frequent. The most frequent of
+# them, up to this bound, are kept in memory everywhere.
+MOST_FREQUENT = 1_000_000
 PARTS = 64  # ranges of hashes whose shingles are counted for the suffix filter
 
 
@@ -95,10 +94,10 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                  pa.array(map(_set_key, sets), pa.int64()),
                  pa.array(map(_parts, sets), pa.binary()), nothing], names=names)
-            every = np.sort(np.concatenate(sets))
+            every = np.sort(np.concatenate([*{_set_key(x): x for x in sets}.values()]))
             heads = np.flatnonzero(np.diff(every, prepend=~every[:1]))
             counts = np.diff(np.append(heads, len(every)))
-            often = counts >= FREQUENT_IN_BLOCK
+            often = counts > 1
             nothing = pa.nulls(int(often.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [nothing, pa.array(counts[often], pa.int64()), nothing,

@@ -46,11 +46,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(padded[:8].view(">u8"), (len(data) + SHALLOW,), (1,))
 
 
-def minimisers(data: np.ndarray, width: int) -> np.ndarray:
-    """The smallest seed hash in the `width` bytes from every position."""
+def seed_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the 16 bytes from every position."""
     eight = eight_bytes(data)
     halves = eight[: len(data)].astype(np.uint64), eight[8: len(data) + 8].astype(np.uint64)
-    low = mix(halves[0] * np.uint64(0x9E3779B97F4A7C15) + halves[1])
+    return mix(halves[0] * np.uint64(0x9E3779B97F4A7C15) + halves[1])
+
+
+def minimisers(low: np.ndarray, width: int) -> np.ndarray:
+    """The smallest seed hash in the `width` bytes from every position."""
     reach, wanted = 1, width - SEED + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
@@ -141,7 +145,7 @@ def _send(buckets: int, width: int):
     def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, number of windows and bucket of every piece of text."""
         starts = window_starts(offsets, width)
-        least = minimisers(data, width)[starts]
+        least = minimisers(seed_hashes(data), width)[starts]
         heads, lengths = group_runs(starts, least)
         return starts[heads], lengths, (least[heads] % np.uint64(buckets)).astype(np.int64)
 
@@ -191,11 +195,11 @@ def _compare(width: int):
         starts = window_starts(offsets, width)
         row = np.searchsorted(offsets, starts, "right") - 1
         # A seed that stands only once, in one piece, cannot be part of a repeat.
-        # A piece with more windows than can hold one seed has it several times.
-        least = minimisers(data, width)[offsets[:-1]]
+        seeds = seed_hashes(data)
+        least = minimisers(seeds, width)[offsets[:-1]]
         _, seed, pieces = np.unique(least, return_inverse=True, return_counts=True)
-        several = runs["windows"].to_numpy() > width - SEED + 1
-        shared = ((pieces[seed] > 1) | several)[row]
+        own = np.add.reduceat(seeds == np.repeat(least, np.diff(offsets)), offsets[:-1], dtype=int)
+        shared = ((pieces[seed] > 1) | (own > 1))[row]
         starts, row = starts[shared], row[shared]
         ids, first = runs["doc_id"].to_numpy()[row], runs["first"].to_numpy()[row]
         first = first + starts - offsets[row]
