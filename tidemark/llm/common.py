@@ -14,6 +14,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark judges a stored table by its compressed size. Hashes and counts grow
+# many times over in memory, so only really small tables are broadcast unasked.
+_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", "256k")
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,7 +48,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     folder = run_folder(spark, name)
     with (session_setting(spark, _FREE_SHUFFLES, "true"),
-          session_setting(spark, _BATCH_BYTES, str(8 << 20))):
+          session_setting(spark, _BATCH_BYTES, str(8 << 20)),
+          session_setting(spark, *_BROADCAST)):
         df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

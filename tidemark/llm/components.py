@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
@@ -40,3 +42,43 @@ def components(links: DataFrame) -> DataFrame:
             break
         before = after
     return stars.union(stars.select("lower", "lower").distinct()).toDF("node", "component")
+
+
+def linked_groups(met: DataFrame, near: Callable[[Column, Column], Column],
+                  verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the similar nodes among those that share a token.
+
+    `met` has the columns token, node, rank and info. `near` is a cheap test
+    on the info of two nodes under one token; `verify` reduces pairs (a, b) to
+    the similar ones. Returns node and component like `components`.
+
+    Groups can hold a large part of all nodes, so not all pairs in them are
+    compared. First, each node is compared with the hub of its tokens, the node
+    of lowest rank. After that, only pairs that the links found so far don't
+    connect are compared, all of them, so no group is missed.
+    """
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    hubs = met.groupBy("token").agg(
+        F.min(F.struct("rank", "node", "info")).alias("hub"),
+        F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    met = stored(met.drop("rank").join(hubs.select("token", "hub"), "token"), "shared_tokens")
+    pairs = stored(met.where(F.col("node") != F.col("hub.node"))
+                   .where(near(F.col("info"), F.col("hub.info")))
+                   .select(*ordered("node", "hub.node")).distinct(), "candidate_pairs")
+    links = verify(pairs)
+
+    apart = (met.join(components(links).toDF("node", "found"), "node", "left")
+             .withColumn("found", F.coalesce("found", "node")))
+    split = apart.groupBy("token").agg(
+        F.min("found").alias("low"), F.max("found").alias("high"),
+        F.max(F.when(F.col("node") == F.col("hub.node"), F.col("found"))).alias("main"),
+    ).where("low < high").select("token", "main")
+    apart = stored(apart.join(split, "token").select("token", "node", "info", "found", "main"),
+                   "unlinked_tokens")
+    more = (apart.where("found <> main").alias("l").join(apart.alias("r"), "token")
+            .where("l.found <> r.found").where("r.found = r.main or l.node < r.node")
+            .where(near(F.col("l.info"), F.col("r.info")))
+            .select(*ordered("l.node", "r.node")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    return components(links.union(verify(stored(more, "candidate_pairs"))))

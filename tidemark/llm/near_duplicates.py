@@ -11,12 +11,8 @@ before that if the sets' sizes differ too much (length), if too few shingles
 follow the shared one (position), or if too different numbers of shingles fall
 into the parts of the rest (suffix).
 
-Documents with the same set are one node. Groups can hold a large part of all
-documents, so not all pairs in them are compared: first, the documents that
-share a prefix shingle are each compared with the one among them that has the
-fewest rarer shingles, which finds the original of edited copies. After that
-only pairs that the links found so far don't connect are compared, all of
-them, so no group is missed.
+Documents with the same set are one node, and pairs that other links connect
+already aren't compared (see components.linked_groups).
 """
 
 from __future__ import annotations
@@ -29,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
-from tidemark.llm.components import components
+from tidemark.llm.components import linked_groups
 from tidemark.llm.wordbytes import (
     LOWER, hashed_words, mix, row_blocks, span_hashes, text_bytes,
 )
@@ -147,12 +143,11 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -
         prefix, "token bigint, set_key bigint, size bigint, place bigint")
 
 
-def _may_match(size_a: Column, place_a: Column, size_b: Column, place_b: Column,
-               percent: int) -> Column:
-    """Length and positional filter for two sets that share their place-th shingles."""
-    ahead = F.least(size_a - place_a, size_b - place_b)
-    return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-            & ((100 + percent) * ahead >= percent * (size_a + size_b)))
+def _may_match(a: Column, b: Column, percent: int) -> Column:
+    """Length and positional filter for two sets (size, place) that share a shingle."""
+    ahead = F.least(a.size - a.place, b.size - b.place)
+    return ((100 * F.least(a.size, b.size) >= percent * F.greatest(a.size, b.size))
+            & ((100 + percent) * ahead >= percent * (a.size + b.size)))
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -232,41 +227,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.first("parts").alias("parts")), "shingle_set_nodes")
     tokens = stored(_prefixes(docs, _frequent(summaries), width, percent), "prefix_shingles")
 
-    # Of the sets that share a prefix shingle, the hub has it earliest.
-    hubs = tokens.groupBy("token").agg(
-        F.min(F.struct("place", "set_key", "size")).alias("hub"),
-        F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
-    met = stored(tokens.join(hubs.select("token", "hub"), "token"), "shared_shingles")
-    pairs = stored(
-        met.where(F.col("set_key") != F.col("hub.set_key"))
-        .where(_may_match(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place"),
-                          percent))
-        .select(F.least("set_key", "hub.set_key").alias("a"),
-                F.greatest("set_key", "hub.set_key").alias("b")).distinct(), "candidate_pairs")
-    links = _links(docs, nodes, pairs, width, percent)
-
-    # What is still apart: compare across the groups found, not inside them.
-    groups = components(links).toDF("set_key", "found")
-    apart = (met.join(groups, "set_key", "left")
-             .withColumn("found", F.coalesce("found", "set_key")))
-    split = apart.groupBy("token").agg(
-        F.min("found").alias("low"), F.max("found").alias("high"),
-        F.max(F.when(F.col("set_key") == F.col("hub.set_key"), F.col("found"))).alias("main"),
-    ).where("low < high").select("token", "main")
-    apart = stored(apart.join(split, "token").select(
-        "token", "set_key", "size", "place", "found", "main"), "unlinked_shingles")
-    left, right = apart.where("found <> main").alias("l"), apart.alias("r")
-    more = (left.join(right, "token").where("l.found <> r.found")
-            .where("r.found = r.main or l.set_key < r.set_key")
-            .where(_may_match(F.col("l.size"), F.col("l.place"), F.col("r.size"), F.col("r.place"),
-                              percent))
-            .select(F.least("l.set_key", "r.set_key").alias("a"),
-                    F.greatest("l.set_key", "r.set_key").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(more, "candidate_pairs")
-    links = links.union(_links(docs, nodes, more, width, percent))
-
-    groups = components(links).toDF("set_key", "component")
+    # The set that has a shingle earliest has the fewest rarer ones: it is the
+    # original of edited copies rather than one of them.
+    met = tokens.select("token", F.col("set_key").alias("node"), F.col("place").alias("rank"),
+                        F.struct("size", "place").alias("info"))
+    groups = linked_groups(met, lambda a, b: _may_match(a, b, percent),
+                           lambda pairs: _links(docs, nodes, pairs, width, percent))
+    groups = groups.toDF("set_key", "component")
     named = nodes.select("set_key", "node_id").join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = named.groupBy("component").agg(F.min("node_id").alias("component_id"))
