@@ -70,8 +70,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         for a, b in row_blocks(offsets, BLOCK_BYTES):
-            sets = shingle_sets(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], width)
+            sets = []
+            for c, d in row_blocks(offsets[a: b + 1], 1 << 20):  # small temporary arrays
+                part = offsets[a + c: a + d + 1]
+                sets += shingle_sets(data[part[0]: part[-1]], part - part[0], width)
             yield batch.slice(a, b - a), sets
+        del data, offsets, batch
+        pa.default_memory_pool().release_unused()
 
 
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
