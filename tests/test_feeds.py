@@ -114,3 +114,14 @@ def test_events_delay_scales_with_k(spark):
     want = (F.col("seq") * 7919) % 6000 * 1440
     assert out.filter((F.col("arrival_ms") - F.col("event_ms")) != want).count() == 0
     assert out.count() == events.filter("ts IS NOT NULL AND user_id IS NOT NULL AND value IS NOT NULL").count()
+
+
+def test_row_numbers_survive_a_write(spark, scratch_dir):
+    """More rows than range partitioning samples, in more than one range."""
+    from tidemark.operators.ranking import global_row_number
+
+    ids = spark.range(200_000).selectExpr("concat('sensor-', sha1(string(id))) AS sensor_id")
+    global_row_number(ids, "sensor_id", n_ranges=8).write.parquet(f"{scratch_dir}/ranked")
+    ranks = spark.read.parquet(f"{scratch_dir}/ranked").agg({"rank": "max"}).first()[0]
+    assert ranks == 199_999
+    assert spark.read.parquet(f"{scratch_dir}/ranked").select("rank").distinct().count() == 200_000

@@ -170,3 +170,31 @@ def test_arrival_windows_across_batches(spark, scratch_dir):
     assert job.output(spark, "proc").select("batch_id").distinct().count() >= 4
     out = job.output(spark, "proc", include_open=True)
     assert_same_rows(out, paths.ARRIVAL_GROUP_MAX_SQL, d, ["sensor_group", "window_start_ms", "ts_ms", "value"])
+
+
+def test_old_files_read_last_lose_nothing(spark, scratch_dir):
+    """Late originals are kept and late copies found, in any order of the files."""
+    from tidemark.sources.tables import READINGS_SCHEMA
+    from tidemark.streaming import stateful
+
+    day = 86_400_000
+    # Made-up readings: three days, the newest first; delivery 1 comes again in each file.
+    files = [[("g", "s", d * day + i, float(i), d * day + i, d * 10 + i) for i in range(5)]
+             + [("g", "s", 1, 1.0, 1, 1)] for d in (2, 1, 0)]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(
+            f"{scratch_dir}/feed/part={i}")
+    stream = (spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/feed"))
+    table = stateful.dedup_table(spark, stream, f"{scratch_dir}/dedup")
+    assert sorted(r.seq for r in table.collect()) == sorted({r[5] for f in files for r in f})
+    windows = stateful.corrected_avg_table(spark, stream, f"{scratch_dir}/avg").collect()
+    assert sum(r.n for r in windows) == 15 * 6
+
+
+def test_live_panes_fail_at_the_deadline(spark, scratch_dir):
+    from tidemark.streaming.replay import readings_stream
+
+    with pytest.raises(TimeoutError):
+        jobs.run_live_panes(spark, readings_stream(spark, data_dir("sf0.001")), scratch_dir,
+                            input_rows=10 ** 9, deadline_seconds=3)

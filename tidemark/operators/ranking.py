@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.workspace import checkpointed
+
 
 def global_row_number(df: DataFrame, order_col: str, out: str = "rank",
                       n_ranges: int | None = None) -> DataFrame:
@@ -22,7 +24,9 @@ def global_row_number(df: DataFrame, order_col: str, out: str = "rank",
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, order_col).withColumn("_range", F.spark_partition_id())
+    # Written once: ranges are sampled, and sampling twice gives other bounds.
+    ranged = checkpointed(df.repartitionByRange(n_ranges, order_col)
+                          .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)) - F.lit(1))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

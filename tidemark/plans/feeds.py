@@ -73,16 +73,12 @@ FROM u
 
 
 def ingest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the readings files into a clean table partitioned by event hour, then read it back.
-
-    The load runs twice over the same files to show that a rerun adds nothing.
-    """
+    """Land the readings files into a clean table partitioned by event hour, then read it back."""
     from tidemark.sources import ingest
 
     folder = run_folder(spark, "ingest_readings")
     raw = ingest.read_raw_files(spark, f"{base_dir.rstrip('/')}/readings.parquet")
-    for _ in range(2):
-        ingest.ingest(spark, raw, f"{folder}/table", f"{folder}/quarantine")
+    ingest.ingest(spark, raw, f"{folder}/table", f"{folder}/quarantine")
     return ingest.read_ingested(spark, f"{folder}/table")
 
 

@@ -1,16 +1,15 @@
-"""Streaming jobs built on Spark's own state store.
+"""Streaming jobs that keep a table up to date, whatever the order of the input.
 
-* `dedup_deliveries`: drop replayed deliveries by delivery number. State is
-  bounded by a watermark on arrival time: a copy always carries the same
-  arrival time as its original, so once the arrival clock is `delay` past
-  it, any further copy is late and dropped too.
+* `dedup_table`: every delivery number once. A copy carries the arrival time of
+  its original, so each micro-batch is compared with the stored rows of the
+  same arrival hours only. However late a row comes, it is not lost, and
+  however late a copy comes, it is found.
 * `latest_per_sensor`: a current-value table. A streaming aggregation keeps
   each sensor's winning row (largest event time, then last to arrive) and
   emits the sensors it changed in each micro-batch (update mode).
-* `corrected_sensor_avg`: per-sensor sliding averages that late rows
-  revise. Deliveries are deduplicated, each row is counted in its six
-  windows without any watermark cut, and every changed window is emitted
-  again with its new value.
+* `corrected_avg_table`: per-sensor sliding averages that late rows revise. The
+  rows that a micro-batch adds to the deduplicated table are counted in their
+  six windows, and its sums and counts are stored per window.
 
 The upsert tables are kept merge-on-read: each micro-batch appends the
 changed keys to `updates/batch_id=N` (overwritten when a batch is
@@ -24,15 +23,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import ms_to_timestamp
+from tidemark.functions.timecols import floor_to
 from tidemark.operators import windows as W
-from tidemark.sources.tables import READING_COLUMNS, valid_readings
+from tidemark.sources.tables import READING_COLUMNS, READINGS_SCHEMA, valid_readings
 from tidemark.streaming.replay import read_output, write_batch
 
-DEDUP_DELAY = "1 hour"
+HOUR_MS = 3_600_000
+DELIVERIES_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                              for f in READINGS_SCHEMA.fields) + ", arrival_hour bigint"
 LATEST_UPDATES_SCHEMA = ("sensor_id string, row struct<sensor_group:string,sensor_id:string,event_ms:bigint,"
                          "reading:double,arrival_ms:bigint,seq:bigint>")
-CORRECTED_UPDATES_SCHEMA = "sensor_id string, window_start_ms bigint, value double, n bigint"
+CORRECTED_UPDATES_SCHEMA = "sensor_id string, window_start_ms bigint, total double, n bigint"
 WINNER_ORDER = ("event_ms", "arrival_ms", "seq")
 
 
@@ -42,21 +43,23 @@ def _run(query) -> None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
 
 
-def without_replays(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per delivery number; copies within `delay` of arrival time are dropped."""
-    return (stream.withColumn("_arrival_time", ms_to_timestamp("arrival_ms"))
-            .withWatermark("_arrival_time", delay)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("_arrival_time"))
+def add_deliveries(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Store the rows of a micro-batch whose delivery number is new, and return them.
 
+    Running a batch again replaces what it stored.
+    """
+    rows = batch.select(*READING_COLUMNS, floor_to("arrival_ms", HOUR_MS).alias("arrival_hour"))
+    if batch_id:
+        stored = read_output(batch.sparkSession, folder, "table", batch_id - 1, DELIVERIES_SCHEMA)
+        rows = rows.join(stored.select("arrival_hour", "seq"), ["arrival_hour", "seq"], "left_anti")
+    write_batch(rows.dropDuplicates(["seq"]), folder, "table", batch_id, "arrival_hour")
+    table = read_output(batch.sparkSession, folder, "table", schema=DELIVERIES_SCHEMA)
+    return table.where(F.col("batch_id") == batch_id).select(*READING_COLUMNS)
 
-def dedup_deliveries(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    """Write the deduplicated stream to a Parquet table (exactly once, resumable)."""
-    out = without_replays(stream).select(*READING_COLUMNS)
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+
+def _run_batches(stream: DataFrame, folder: str, handle) -> None:
+    _run(stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+         .option("checkpointLocation", f"{folder}/checkpoint").start())
 
 
 def latest_per_sensor_updates(stream: DataFrame) -> DataFrame:
@@ -74,19 +77,18 @@ def merged_latest(updates: DataFrame) -> DataFrame:
                          "row.arrival_ms", "row.seq")
 
 
-def corrected_avg_updates(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Per sensor window, the running mean over distinct deliveries (emitted when it changes)."""
-    rows = without_replays(valid_readings(stream), delay).select("sensor_id", "event_ms", "reading")
-    rows = W.sliding_window(rows)
+def window_sums(rows: DataFrame) -> DataFrame:
+    """Sum and count of the readings in each sensor's sliding windows."""
+    rows = W.sliding_window(valid_readings(rows).select("sensor_id", "event_ms", "reading"))
     return rows.groupBy("sensor_id", "window_start_ms").agg(
-        F.avg("reading").alias("value"), F.count(F.lit(1)).alias("n"))
+        F.sum("reading").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
 def merged_corrected(updates: DataFrame) -> DataFrame:
-    """The results table: per (sensor, window), the version of the latest batch."""
-    merged = updates.groupBy("sensor_id", "window_start_ms").agg(
-        F.max_by(F.struct("value", "n"), "batch_id").alias("v"))
-    return merged.select("sensor_id", F.col("window_start_ms").alias("ts_ms"), "v.value", "v.n")
+    """The results table: per (sensor, window), the mean over all batches."""
+    return updates.groupBy("sensor_id", "window_start_ms").agg(
+        (F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("n")).select(
+        "sensor_id", F.col("window_start_ms").alias("ts_ms"), "value", "n")
 
 
 def run_upsert(updates: DataFrame, folder: str, available_now: bool = True):
@@ -107,12 +109,16 @@ def latest_reading_table(spark: SparkSession, stream: DataFrame, folder: str) ->
 
 
 def corrected_avg_table(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    _run(run_upsert(corrected_avg_updates(stream), folder))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(window_sums(add_deliveries(batch, folder, batch_id)), folder, "updates", batch_id)
+
+    _run_batches(stream, folder, handle)
     return merged_corrected(read_output(spark, folder, "updates", schema=CORRECTED_UPDATES_SCHEMA))
 
 
 def dedup_table(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    from tidemark.sources.tables import READINGS_SCHEMA
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_deliveries(batch, folder, batch_id)
 
-    _run(dedup_deliveries(stream, f"{folder}/table", f"{folder}/checkpoint"))
-    return spark.read.schema(READINGS_SCHEMA).parquet(f"{folder}/table")
+    _run_batches(stream, folder, handle)
+    return read_output(spark, folder, "table", schema=DELIVERIES_SCHEMA).select(*READING_COLUMNS)
