@@ -167,7 +167,7 @@ def test_arrival_windows_across_batches(spark, scratch_dir):
         os.link(f"{path}/{name}", f"{feed}/slice-{i}.parquet")
     job = run_replay(spark, feed, f"{scratch_dir}/job", branches=("proc",), group_windows="arrival",
                      file_name="*.parquet", max_files_per_trigger=1)
-    assert job.output(spark, "proc").select("batch_id").distinct().count() >= 4
+    assert job.output(spark, "progress").select("batch_id").distinct().count() >= 4
     out = job.output(spark, "proc", include_open=True)
     assert_same_rows(out, paths.ARRIVAL_GROUP_MAX_SQL, d, ["sensor_group", "window_start_ms", "ts_ms", "value"])
 
@@ -198,3 +198,16 @@ def test_live_panes_fail_at_the_deadline(spark, scratch_dir):
     with pytest.raises(TimeoutError):
         jobs.run_live_panes(spark, readings_stream(spark, data_dir("sf0.001")), scratch_dir,
                             input_rows=10 ** 9, deadline_seconds=3)
+
+
+@pytest.mark.parametrize("windows", ["clock", "arrival"])
+def test_group_panes_do_not_depend_on_the_files(spark, scratch_dir, windows):
+    """Files in file order split ties, copies and late rows over batches."""
+    d = data_dir("odd")
+    readings = spark.read.parquet(f"{d}/readings.parquet")
+    readings.repartition(4, "seq").write.parquet(f"{scratch_dir}/feed")
+    whole = run_replay(spark, d, f"{scratch_dir}/one", branches=("proc",), group_windows=windows)
+    cut = run_replay(spark, f"{scratch_dir}/feed", f"{scratch_dir}/four", branches=("proc",),
+                     group_windows=windows, max_files_per_trigger=1, file_name="*.parquet")
+    rows = [rows_of(job.output(spark, "proc", include_open=True)) for job in (whole, cut)]
+    assert rows[0] == rows[1] and len(rows[0]) > 10_000
