@@ -114,7 +114,9 @@ def equal_windows(data: np.ndarray, starts: np.ndarray, width: int) -> Iterator[
     group = np.zeros(len(starts), np.int64)
     for depth in range(0, min(SHALLOW, width - 7), 8):
         keys = eight[starts[order] + depth].astype(np.uint64)
-        by = np.lexsort((keys, group))
+        by = np.argsort(keys)
+        if depth:  # before that, all are in one group
+            by = by[np.argsort(group[by], kind="stable")]
         order, group, keys = order[by], group[by], keys[by]
         fresh = np.ones(len(order), bool)
         fresh[1:] = (group[1:] != group[:-1]) | (keys[1:] != keys[:-1])
