@@ -112,8 +112,7 @@ def minimum_watermark_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 
     On time under D means lateness <= D, so the answer for share p is the
     ceil(p * n)-th smallest of max(0, lateness): an exact order statistic.
-    Almost every reading has lateness 0, so only the positive values are
-    materialised (in the checkpoint folder); a rank that falls among the
+    Only the positive lateness values are materialised (in the checkpoint folder); a rank that falls among the
     zeros answers 0, and the others are found by radix select over the
     positive values with the zeros subtracted from the rank.
     """
