@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
 from tidemark.plans import jobs, lateness, paths
-from tidemark.streaming.replay import run_replay
+from tidemark.sources.tables import READINGS_SCHEMA
+from tidemark.streaming.replay import OutOfOrder, ReplayJob, readings_stream, run_replay
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -211,3 +212,33 @@ def test_group_panes_do_not_depend_on_the_files(spark, scratch_dir, windows):
                      group_windows=windows, max_files_per_trigger=1, file_name="*.parquet")
     rows = [rows_of(job.output(spark, "proc", include_open=True)) for job in (whole, cut)]
     assert rows[0] == rows[1] and len(rows[0]) > 10_000
+
+
+def test_sensor_averages_do_not_depend_on_the_files(spark, scratch_dir):
+    """Copies that come in a later file count with the watermark of their original."""
+    d = data_dir("sf0.01")
+    readings = spark.read.parquet(f"{d}/readings.parquet").coalesce(1)
+    rows = readings.withColumn("place", F.monotonically_increasing_id()).cache()
+    third = rows.count() // 3 + 1
+    for i in range(3):
+        part = rows.filter(F.floor(F.col("place") / third) == i).drop("place")
+        part.coalesce(1).write.parquet(f"{scratch_dir}/feed/part={i}")
+    rows.unpersist()
+    stream = readings_stream(spark, f"{scratch_dir}/feed", "*.parquet", 1, recursive=True)
+    job = ReplayJob(f"{scratch_dir}/job", ("event",))
+    job.start(stream, f"{scratch_dir}/job/checkpoint").awaitTermination()
+    assert job.output(spark, "progress").count() == 3
+    assert_same_rows(job.output(spark, "event").select("sensor_id", "ts_ms", "value"),
+                     lateness.EMITTED_SENSOR_AVG_SQL, d)
+    assert_same_rows(job.output(spark, "quarantine").drop("batch_id"), lateness.STREAM_LATE_ROWS_SQL, d)
+
+
+def test_a_file_too_far_out_of_order_stops_the_job(spark, scratch_dir):
+    job = ReplayJob(scratch_dir, ("event",))
+    # Made-up readings: the second batch would have closed windows of the first.
+    batches = [[("g", "s", 1_000, 1.0, 100, 1), ("g", "s", 2_000, 1.0, 300, 3)],
+               [("g", "s", 900_000, 1.0, 200, 2)]]
+    frames = [spark.createDataFrame(rows, READINGS_SCHEMA) for rows in batches]
+    job.process(frames[0], 0)
+    with pytest.raises(OutOfOrder):
+        job.process(frames[1], 1)

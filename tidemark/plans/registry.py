@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import floor_to, timestamp_to_ms
 from tidemark.plans.paths import readings
 from tidemark.sources.tables import is_valid_reading, read_readings, read_sensors
+from tidemark.workspace import run_folder
 
 MINUTE_MS = 60_000
 CLOCK_SET_FROM_MS = 946_684_800_000  # 2000-01-01 00:00:00 UTC
@@ -136,3 +137,58 @@ SELECT s.sensor_id, m.minute_start_ms, 60000 // s.interval_ms AS expected,
        coalesce(c.received, 0) / (60000 // s.interval_ms) AS completeness
 FROM sensors s, m LEFT JOIN c ON c.sensor_id = s.sensor_id AND c.minute_start_ms = m.minute_start_ms
 """
+
+
+def _plain_id(name: str):
+    """An id without outer spaces, A to Z in lower case."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.trim(name), upper, upper.lower())
+
+
+def registered_ids(received: DataFrame, sensors: DataFrame) -> DataFrame:
+    """sensor_id, registered_id and registered_group of every received id that means one registered sensor.
+
+    That is the sensor of exactly this id or else the only one that differs in
+    outer spaces and case alone.
+    """
+    sensors = sensors.dropDuplicates(["sensor_id"]).select(
+        F.col("sensor_id").alias("registered_id"), F.col("sensor_group").alias("registered_group"),
+        _plain_id("sensor_id").alias("plain_id"))
+    ids = received.select("sensor_id", _plain_id("sensor_id").alias("plain_id")).distinct()
+    found = ids.join(sensors, "plain_id").withColumn("exact", F.col("sensor_id") == F.col("registered_id"))
+    best = found.groupBy("sensor_id").agg(
+        F.max_by(F.struct("registered_id", "registered_group"), "exact").alias("sensor"),
+        F.max("exact").alias("exact"), F.count("*").alias("n"))
+    return best.filter("exact or n = 1").select("sensor_id", "sensor.*")
+
+
+def repair_reading_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings under the id and group of their registered sensor, written as a table and read back.
+
+    Readings that belong to no sensor, or could belong to several, go to a
+    quarantine beside the table as received.
+    """
+    rows = read_readings(spark, base_dir).dropDuplicates(["seq"])
+    folder = run_folder(spark, "repair_reading_keys")
+    ids = registered_ids(read_readings(spark, base_dir), read_sensors(spark, base_dir))
+    rows.join(ids, "sensor_id", "left_anti").write.parquet(f"{folder}/quarantine")
+    rows.join(ids, "sensor_id").select(
+        F.col("registered_group").alias("sensor_group"), F.col("registered_id").alias("sensor_id"),
+        "event_ms", "reading", "arrival_ms", "seq",
+        (F.col("sensor_id") != F.col("registered_id")).alias("id_repaired"),
+        (~F.col("sensor_group").eqNullSafe(F.col("registered_group"))).alias("group_repaired"),
+    ).write.parquet(f"{folder}/readings")
+    return spark.read.parquet(f"{folder}/readings")
+
+
+REPAIR_READING_KEYS_SQL = """
+WITH s AS (SELECT DISTINCT ON (sensor_id) *, lower(trim(sensor_id, ' ')) AS plain FROM sensors),
+     r AS (SELECT DISTINCT ON (seq) * FROM readings),
+     found AS (SELECT r.*, s.sensor_id AS to_id, s.sensor_group AS to_group, r.sensor_id = s.sensor_id AS exact,
+                      count(*) OVER (PARTITION BY r.seq) AS n, bool_or(r.sensor_id = s.sensor_id)
+                      OVER (PARTITION BY r.seq) AS any_exact
+               FROM r JOIN s ON lower(trim(r.sensor_id, ' ')) = s.plain)
+SELECT to_group AS sensor_group, to_id AS sensor_id, event_ms, reading, arrival_ms, seq,
+       sensor_id <> to_id AS id_repaired, sensor_group IS DISTINCT FROM to_group AS group_repaired
+FROM found WHERE exact OR (n = 1 AND NOT any_exact)
+"""
