@@ -69,11 +69,12 @@ def linked_groups(met: DataFrame, near: Callable[[Column, Column], Column],
                    .select(*ordered("node", "hub.node")).distinct(), "candidate_pairs")
     links = verify(pairs)
 
-    apart = (met.join(components(links).toDF("node", "found"), "node", "left")
+    is_hub = (F.col("node") == F.col("hub.node")).alias("is_hub")
+    apart = (met.select("token", "node", "info", is_hub).join(components(links).toDF("node", "found"), "node", "left")
              .withColumn("found", F.coalesce("found", "node")))
     split = apart.groupBy("token").agg(
         F.min("found").alias("low"), F.max("found").alias("high"),
-        F.max(F.when(F.col("node") == F.col("hub.node"), F.col("found"))).alias("main"),
+        F.max(F.when(F.col("is_hub"), F.col("found"))).alias("main"),
     ).where("low < high").select("token", "main")
     apart = stored(apart.join(split, "token").select("token", "node", "info", "found", "main"),
                    "unlinked_tokens")
