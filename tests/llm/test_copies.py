@@ -1,12 +1,13 @@
 """Exact copies, near copies and similar lines."""
 
+import random
 import re
 from itertools import combinations
 
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
-from text_fixtures import no_docs, odd_docs, unique_docs
+from text_fixtures import WORDS, no_docs, odd_docs, unique_docs
 
 from tidemark.llm import exact_dedup, near_duplicates, similar_lines
 from tidemark.llm.components import components
@@ -94,10 +95,37 @@ def test_similar_lines_keep_the_first(spark, no_docs):
     assert similar_lines.remove_similar_lines(no_docs).count() == 0
 
 
-def test_simhash_is_the_majority_of_word_hashes(spark):
-    sums, bits = similar_lines._simhash()
-    words = spark.range(301).select(F.xxhash64("id").alias("hash"))
-    found = words.agg(F.count("*").alias("words"), *sums).select(bits).first()[0]
-    hashes = [r.hash for r in words.collect()]
-    assert [found >> b & 1 for b in range(64)] == [
-        int(2 * sum(h >> b & 1 for h in hashes) > len(hashes)) for b in range(64)]
+def _edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_match_all_pairs(spark):
+    # Invented lines of 3 to 60 words, each with copies that have up to a quarter of them edited.
+    draw, lines = random.Random(5), []
+    for n in [3, 4, 5, 6, 7, 8, 9, 10, 12, 15, 20, 25, 27, 30, 40, 50, 60] * 2:
+        words = draw.choices(WORDS if len(lines) % 2 else WORDS[:6], k=n)
+        lines.append(words)
+        for share in (0.1, 0.2, 0.25):
+            edited = list(words)
+            for _ in range(max(1, int(share * n))):
+                at = draw.randrange(len(edited))
+                edited[at:at + 1] = draw.choice([[], ["new"], [edited[at], "more"]])
+                edited = edited or ["new"]
+            lines.append(edited)
+    lines = sorted({" ".join(words) for words in lines})
+    group = list(range(len(lines)))
+    for i, j in combinations(group[:], 2):
+        a, b = lines[i].split(), lines[j].split()
+        longer = max(len(a), len(b))
+        if 5 * abs(len(a) - len(b)) <= longer and 5 * _edit_distance(a, b) <= longer:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = similar_lines.remove_similar_lines(docs).where("n_removed = 0").collect()
+    assert {r.doc_id for r in found} == set(group)
+    assert len(set(group)) < len(lines) - 30
