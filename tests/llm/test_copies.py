@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
-from text_fixtures import WORDS, no_docs, odd_docs, unique_docs
+from text_fixtures import WORDS, invented, no_docs, odd_docs, unique_docs
 
 from tidemark.llm import exact_dedup, near_duplicates, similar_lines
 from tidemark.llm.components import components
@@ -129,3 +129,12 @@ def test_similar_lines_match_all_pairs(spark):
     found = similar_lines.remove_similar_lines(docs).where("n_removed = 0").collect()
     assert {r.doc_id for r in found} == set(group)
     assert len(set(group)) < len(lines) - 30
+
+
+def test_very_long_lines_are_compared(spark):
+    words = invented(8, 33_000).split()
+    edited = [*words[:9], "new", *words[10:20_000], *words[20_100:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))],
+                                 "doc_id long, text string")
+    found = similar_lines.remove_similar_lines(docs).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 1}
