@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from text_fixtures import no_docs, odd_docs, unique_docs
 
 import corpus_pipeline
@@ -42,6 +43,17 @@ def test_mixing_keeps_every_row(odd_docs, no_docs):
         mixing.mix_sources(odd_docs, {"a": 0})
 
 
+def test_rows_without_source_and_small_sources_have_their_weight(spark):
+    source = F.when(F.col("id") < 16000, None).when(F.col("id") < 24000, "large").otherwise(
+        F.concat(F.lit("small"), F.col("id") % 100))
+    docs = spark.range(32000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    start = mixing.mix_sources(docs).orderBy("position").limit(4000).toPandas()["source"]
+    roots = {"null": 16000 ** 0.5, "large": 8000 ** 0.5, "small": 100 * 80 ** 0.5}
+    found = start.fillna("null").str.rstrip("0123456789").value_counts(normalize=True)
+    assert all(abs(found[k] - r / sum(roots.values())) < 0.02 for k, r in roots.items())
+    assert start.nunique() == 101
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

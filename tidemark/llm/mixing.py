@@ -17,14 +17,14 @@ import heapq
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import clean_name, documents, stored
 
 BLOCK = 8  # documents of one source that stay together
 PERIOD = 1024  # about the sum of shares made from counts
-MOST_STREAMS = 64  # sources beyond the largest ones share one stream
+MOST_STREAMS = 64  # sources beyond the largest ones share streams
 ROWS_PER_BUCKET = 200_000
 
 
@@ -68,32 +68,50 @@ def phases(blocks: list[int], shares: list[int]) -> list[Phase]:
     return out
 
 
-def square_root_shares(docs: DataFrame) -> dict[str, int]:
-    """Shares in proportion to the square root of a source's documents.
+def _streams_by_size(docs: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Streams weighted by the square root of a source's documents.
 
-    Only the 64 largest sources get a share of their own.
+    The 64 largest sources and the rows without a source are streams of their
+    own. The others are put together with sources of about their size; such a
+    stream has the sum of their weights. Returns source, stream and pace (see
+    `_ranked`) of every source, and the shares of the streams.
     """
-    counts = (docs.where(F.col("source").isNotNull()).groupBy("source").count()
-              .orderBy(F.desc("count"), "source").limit(MOST_STREAMS).collect())
-    total = sum(math.sqrt(r["count"]) for r in counts)
-    return {r["source"]: max(1, round(PERIOD * math.sqrt(r["count"]) / total)) for r in counts}
-
-
-def _ranked(docs: DataFrame, stream: Column) -> DataFrame:
-    """Distinct (doc_id, source) with their rank in their stream, in hashed order.
-
-    A stream is cut into buckets by hash, ranked side by side.
+    sizes = stored(docs.select("doc_id", "source").distinct().groupBy("source").agg(
+        F.count("*").alias("size")), "source_sizes")
+    largest = [r["source"] for r in sizes.where(F.col("source").isNotNull())
+               .orderBy(F.desc("size"), "source").limit(MOST_STREAMS).collect()]
+    numbers = docs.sparkSession.createDataFrame([*enumerate(largest)], "number int, source string")
+    level = F.floor(F.log2("size")).cast("int")
+    own = F.when(F.col("source").isNull(), F.lit(MOST_STREAMS)).otherwise(F.col("number"))
+    streams = stored(sizes.join(F.broadcast(numbers), "source", "left").select(
+        "source", "size", F.coalesce(own, MOST_STREAMS + 1 + level).alias("stream"),
+        F.when(own.isNotNull(), F.lit(1.0)).otherwise(
+            F.sqrt(F.col("size") / F.pow(F.lit(2.0), level + 1))).alias("pace")), "source_streams")
+    roots = dict(streams.groupBy("stream").agg(F.sum(F.sqrt("size"))).collect())
+    total = sum(roots.values())
+    return streams.drop("size"), [max(1, round(PERIOD * roots[i] / total)) if i in roots else 1
+                                  for i in range(max(roots, default=0) + 1)]
+
+
+def _ranked(docs: DataFrame) -> DataFrame:
+    """Distinct (doc_id, source) of `docs` with their rank in their `stream`.
+
+    Documents come in the order of a hash between 0 and 1 times the `pace` of
+    their source (up to 1), so a source with half the pace delivers twice as
+    large a part of its documents in the same time. A stream is cut into
+    buckets, ranked side by side.
     """
-    rows = docs.select(F.col("doc_id"), F.col("source"), stream.alias("stream")).distinct()
+    rows = docs.select("doc_id", "source", "stream", "pace").distinct()
     buckets = max(1, rows.count() // ROWS_PER_BUCKET)
     draw = F.xxhash64("doc_id", "source")
-    rows = rows.withColumn("bucket", F.pmod(draw, F.lit(buckets)))
+    rows = rows.withColumn("time", F.shiftrightunsigned(draw, 11) / F.lit(2.0 ** 53) * F.col("pace"))
+    rows = rows.withColumn("bucket", F.floor(F.col("time") * buckets)).drop("pace")
     sizes = rows.groupBy("stream", "bucket").agg(F.count("*").alias("size"))
     before = Window.partitionBy("stream").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     sizes = sizes.select("stream", "bucket",
                          F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("stream", "bucket").orderBy(draw, "doc_id", "source")
+    inside = Window.partitionBy("stream", "bucket").orderBy("time", "doc_id", "source")
     ranked = rows.withColumn("place", F.row_number().over(inside) - 1)
     return ranked.join(sizes, ["stream", "bucket"]).select(
         "doc_id", "source", "stream", (F.col("before") + F.col("place")).alias("rank"))
@@ -104,8 +122,8 @@ def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None,
     """Where every document of `docs` (doc_id, source) goes in the mixed corpus.
 
     `shares` gives whole-number target weights; sources it doesn't name, and
-    null, form one more stream with the share `other`. Without `shares` they
-    follow the square root of the sources' sizes. In a stream, documents are
+    null, form one more stream with the share `other`. Without `shares`, all
+    sources and null are weighted by the square root of their sizes. In a stream, documents are
     shuffled by a hash of doc_id and source.
 
     One row per distinct (doc_id, source): doc_id, source, block (number of
@@ -114,14 +132,20 @@ def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None,
     of a stream may be short and leave a gap.
     """
     spark = docs.sparkSession
-    shares = square_root_shares(docs) if shares is None else shares
-    if any(s < 1 for s in [*shares.values(), other]) or len(shares) > 1024:
-        raise ValueError("shares are whole numbers from 1, for at most 1024 sources")
-    names = sorted(shares)
-    weights = [*(shares[n] for n in names), other]
-    numbers = spark.createDataFrame([*enumerate(names)], "stream int, source string")
-    known = docs.select("doc_id", "source").join(F.broadcast(numbers), "source", "left")
-    ranked = stored(_ranked(known, F.coalesce("stream", F.lit(len(names)))), "ranked_documents")
+    if shares is None:
+        streams, weights = _streams_by_size(docs)
+        known = docs.join(streams.withColumnRenamed("source", "of"),
+                          F.col("source").eqNullSafe(F.col("of")))
+    else:
+        if any(s < 1 for s in [*shares.values(), other]) or len(shares) > 1024:
+            raise ValueError("shares are whole numbers from 1, for at most 1024 sources")
+        names = sorted(shares)
+        weights = [*(shares[n] for n in names), other]
+        numbers = spark.createDataFrame([*enumerate(names)], "number int, source string")
+        known = docs.select("doc_id", "source").join(F.broadcast(numbers), "source", "left").select(
+            "doc_id", "source", F.coalesce("number", F.lit(len(names))).alias("stream"),
+            F.lit(1.0).alias("pace"))
+    ranked = stored(_ranked(known), "ranked_documents")
 
     sizes = dict(ranked.groupBy("stream").count().collect())
     plan = phases([-(-sizes.get(i, 0) // BLOCK) for i in range(len(weights))], weights)
