@@ -70,3 +70,14 @@ def test_outliers_are_the_documents_marked_bad(spark):
         "not base_failed and quality is not null").toPandas()
     good = found["quality"] == 1
     assert found["kept"][good].mean() > 0.999 and found["kept"][~good].mean() < 0.05
+
+
+def test_a_third_of_odd_documents_is_rejected(spark):
+    # Invented statistics: 1,000 rows of one group, of which 350 are odd in the same way.
+    odd, noise = F.col("id") < 350, [F.randn(i) for i in range(3)]
+    rows = spark.range(1000).select(
+        "id", F.lit("one").alias("kind"), (1.6 + 0.03 * noise[0] + F.when(odd, 0.6).otherwise(0)).alias(
+            "word_length"), (0.3 + 0.1 * noise[1] + F.when(odd, 3).otherwise(0)).alias("symbol_rate"),
+        (0.3 + 0.1 * noise[2] + F.when(odd, 3).otherwise(0)).alias("line_rate"))
+    found = quality_rules.robust_distances(rows, "kind").collect()
+    assert {r.id for r in found if r.distance > quality_rules.FURTHEST} == set(range(350))

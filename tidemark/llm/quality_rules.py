@@ -7,10 +7,11 @@ and covariance of three statistics are estimated by minimum covariance
 determinant, and a document too far from the centre, in Mahalanobis distance,
 is rejected.
 
-The estimate starts from medians and is refined by concentration steps: take
-the three quarters of the documents that are nearest, compute mean and
-covariance from them, measure again. Every step is a pair of grouped
-aggregations.
+The estimate starts from three centres, the quartiles of the statistics, and is
+refined by concentration steps: take the half of the documents that is nearest,
+compute mean and covariance from it, measure again. Of the three results, the
+one with the least determinant counts, so odd documents must be about half of a
+group to be taken for normal. Every step is a pair of grouped aggregations.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from tidemark.llm.common import SPACES, clean_name, documents, stored
 WINDOW = 5  # words in a window that may repeat
 SYMBOLS = "[#*$%&|<>]"
 LEAST_GROUP = 200  # smaller sources are judged together with others of their language
-CORE = 0.75  # share of the documents that the estimate rests on
+CORE = 0.5  # share of the documents that the estimate rests on
+STARTS = [0.25, 0.5, 0.75]  # quantiles that the estimate starts from
 STEPS = 3
 FURTHEST = 60.0  # largest squared distance that is kept
 
@@ -125,30 +127,41 @@ def robust_distances(rows: DataFrame, group: str) -> DataFrame:
     nearer already.
     """
     spread = {a: F.lit(s) for a, s in LEAST_SPREAD.items()}
-    middle = rows.groupBy(group).agg(*(F.percentile_approx(a, 0.5).alias(f"mean_{a}")
+    start = clean_name(rows, "start")
+    middle = rows.groupBy(group).agg(*(F.percentile_approx(a, STARTS).alias(f"means_{a}")
                                        for a in NAMES))
-    away = rows.join(middle, group).groupBy(group).agg(
+    middle = middle.select(group, F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias(start),
+                           *(f"means_{a}" for a in NAMES)).select(
+        group, start, *(F.get(f"means_{a}", F.col(start)).alias(f"mean_{a}") for a in NAMES))
+    away = rows.join(middle, group).groupBy(group, start).agg(
         *(F.first(f"mean_{a}").alias(f"mean_{a}") for a in NAMES),
         *(F.percentile_approx(F.abs(F.col(a) - F.col(f"mean_{a}")), 0.5).alias(f"away_{a}")
           for a in NAMES))
-    model = stored(away.select(group, *(f"mean_{a}" for a in NAMES), *(
+    model = stored(away.select(group, start, *(f"mean_{a}" for a in NAMES), *(
         (1.4826 * F.col(f"away_{a}") + spread[a] if a == b else F.lit(0.0)).alias(f"factor_{a}_{b}")
         for i, a in enumerate(NAMES) for b in NAMES[: i + 1])), "robust_centres")
 
     for _ in range(STEPS):
         near = rows.join(model, group).withColumn("distance", _distance())
-        core = stored(near.groupBy(group).agg(
+        core = stored(near.groupBy(group, start).agg(
             F.percentile_approx("distance", CORE).alias("core")), "robust_cores")
-        inside = near.join(core, group).where("distance <= core")
-        moments = inside.groupBy(group).agg(
+        inside = near.join(core, [group, start]).where("distance <= core")
+        moments = inside.groupBy(group, start).agg(
             *(F.avg(a).alias(f"mean_{a}") for a in NAMES),
             *(F.covar_pop(a, b).alias(f"cov_{a}_{b}")
               for i, a in enumerate(NAMES) for b in NAMES[: i + 1]))
         cov = {(a, b): F.col(f"cov_{a}_{b}") + (spread[a] ** 2 if a == b else 0)
                for i, a in enumerate(NAMES) for b in NAMES[: i + 1]}
-        model = stored(moments.select(group, *(f"mean_{a}" for a in NAMES), *(
+        model = stored(moments.select(group, start, *(f"mean_{a}" for a in NAMES), *(
             c.alias(f"factor_{a}_{b}") for (a, b), c in _cholesky(cov).items())), "robust_centres")
 
+    # The product of a factor's diagonal is the root of the determinant.
+    size = F.col(f"factor_{NAMES[0]}_{NAMES[0]}")
+    for a in NAMES[1:]:
+        size = size * F.col(f"factor_{a}_{a}")
+    columns = [c for c in model.columns if c not in (group, start)]
+    model = model.groupBy(group).agg(F.min_by(F.struct(*columns), F.struct(size, start)).alias("best"))
+    model = stored(model.select(group, "best.*"), "robust_centres")
     far = rows.join(model, group).withColumn("distance", _distance())
     half = stored(far.groupBy(group).agg(F.greatest(
         F.percentile_approx("distance", 0.5) / HALF_OF_CHI_SQUARE, F.lit(1.0)).alias("unit")),
