@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import exact_dedup, language_id, mixing, near_duplicates, packing
-from tidemark.llm.common import clean_name, documents, stored
+from tidemark.llm.common import clean_name, documents, in_written_order, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -45,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
+    """Tokenise the documents and pack them, in their mixed order, into sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, tokenizer)
+    return packing.pack_documents(in_written_order(docs, "doc_id", "text"), tokenizer)
 
 
 STAGES = [

@@ -9,7 +9,7 @@ from conftest import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from text_fixtures import no_docs, odd_docs, unique_docs
+from text_fixtures import invented, no_docs, odd_docs, unique_docs
 
 import corpus_pipeline
 from tidemark.llm import mixing, packing
@@ -106,3 +106,14 @@ def test_pipeline_stages(spark, odd_docs):
 def test_pipeline_over_a_table(spark):
     pieces = corpus_pipeline.run(spark, data_dir("sf0.001")).toPandas()
     assert len(pieces) and pieces.groupby("sequence_id")["length"].sum().max() <= 2048
+
+
+def test_sequences_follow_the_written_order(spark, scratch_dir):
+    # Invented texts of more than one sequence each, in three files; the second is the largest.
+    rows = [(i, invented(i, 5000 if 14 <= i < 28 else 2500)) for i in range(42)]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "doc_id long, text string"
+                          ).write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    assert len(docs.inputFiles()) == 3
+    full = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0 and length = 2048")
+    assert [r.doc_id for r in full.orderBy("sequence_id").collect()] == list(range(42))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def in_written_order(docs: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of a table read from Parquet, in the order in which its rows were written.
+
+    Spark reads large files first. The number in a file's name and the row's
+    place in the file restore the order. Tables that don't come from files
+    keep the order they have.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        placed = docs.select(*columns, origin["file_name"].alias("_file"),
+                             origin["row_index"].alias("_row"))
+        placed.schema  # finds out whether there are such columns
+    except AnalysisException:
+        return docs.select(*columns)
+    number = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("bigint")
+    return placed.orderBy(number, "_file", "_row").select(*columns)
+
+
 def clean_name(df: DataFrame, stem: str) -> str:
     """`stem`, or the first `stem_N` that is no column of `df` (in any case)."""
     taken = {c.lower() for c in df.columns}
