@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tidemark.llm import top_scores
+from tidemark.llm import top_scores, vector_tree
+from tidemark.llm.hard_negatives import hard_negatives
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,27 @@ def test_repeated_rows_are_matches_of_their_own(spark):
                                  "vec_id bigint, embedding array<float>")
     found = top_scores.top_scores(rows.where("vec_id = 0"), rows, scale=1)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2), (0, 2, 1, 2)]
+
+
+@pytest.mark.parametrize("sizes", [{}, {"LEAF_ROWS": 4, "LEAVES": 3, "TREE_ROWS": 70, "QUERIES": 5,
+                                        "HELD": 1, "HITS": 20}])
+def test_hard_negatives_match_brute_force(vectors, monkeypatch, sizes):
+    for name, value in sizes.items():
+        monkeypatch.setattr(vector_tree, name, value)
+    rows = {i: r for i, r in whole(vectors.collect(), 256).items() if r[0] is not None}
+    want = []
+    for anchor, (label, a) in rows.items():
+        if anchor % 20:
+            continue
+        order = sorted((-product(a, b), i) for i, (_, b) in rows.items() if i != anchor)
+        for p, positive in [x for x in order if rows[x[1]][0] == label][:5]:
+            near = [(s, i) for s, i in order if rows[i][0] != label and 80 * -p <= 100 * -s <= 100 * -p][:5]
+            want += [(anchor, positive, rank, i, -p, -s) for rank, (s, i) in enumerate(near, 1)]
+    found = hard_negatives(vectors.where("vec_id % 20 = 0"), vectors)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_hard_negatives_of_empty_tables(vectors):
+    none = vectors.where("false")
+    assert hard_negatives(none, vectors).count() == 0
+    assert hard_negatives(vectors, none).count() == 0
