@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,55 +21,79 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
-UNIT = 1_000_000_000  # frequencies are whole billionths
+TERM = re.compile(rb"[a-z\x80-\xFF]+")  # in lower-cased UTF-8: no character is cut
+HELD = 400_000  # terms whose counts a task adds up before it sends them on
+BROADCAST_ROWS = 500_000  # more kept terms than that are joined by a shuffle
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """lang, source, term, n and n_docs, added up for every batch of documents."""
+    """lang, source, term, n and n_docs; a term comes once or a few times from a task."""
+    def tables(n: dict, n_docs: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in n.items():
+            found = list(terms)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang, pa.string()), len(found)),
+                 pa.repeat(pa.scalar(source, pa.string()), len(found)), pa.array(found, pa.binary()).cast(pa.string()),
+                 pa.array(terms.values(), pa.int64()),
+                 pa.array(map(n_docs[lang, source].__getitem__, found), pa.int64())],
+                ["lang", "source", "term", "n", "n_docs"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, n_docs = defaultdict(Counter), defaultdict(Counter)
         for batch in batches:
-            n, n_docs = defaultdict(Counter), defaultdict(Counter)
-            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                terms = Counter(TERM.findall(text.translate(LOWER)))
-                n[lang, source].update(terms)
-                n_docs[lang, source].update(terms.keys())
-            for (lang, source), terms in n.items():
-                docs_of = n_docs[lang, source]
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": [lang] * len(terms), "source": [source] * len(terms), "term": list(terms),
-                     "n": list(terms.values()), "n_docs": [docs_of[t] for t in terms]}, schema=schema)
-
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
-                        ("n", pa.int64()), ("n_docs", pa.int64())])
+            lang, source, text = batch.columns
+            for group, data in zip(zip(lang.to_pylist(), source.to_pylist()), text.cast(pa.binary())):
+                terms = TERM.findall(data.as_py().lower())  # bytes: lowers A-Z only
+                n[group].update(terms)
+                n_docs[group].update(set(terms))
+            if sum(map(len, n.values())) > HELD:
+                yield from tables(n, n_docs)
+                n.clear()
+                n_docs.clear()
+        yield from tables(n, n_docs)
+
     return docs.select("lang", "source", "text").mapInArrow(
         count, "lang string, source string, term string, n bigint, n_docs bigint")
 
 
-def _kept_terms(counts: DataFrame, keys: list[str], least_docs: int) -> DataFrame:
+def _kept_terms(terms: DataFrame, keys: list[str], least_docs: int) -> DataFrame:
     """`keys` and lang_n of the terms that enough documents of a language have."""
-    return counts.groupBy(*keys).agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(
-        F.col("n_docs") >= least_docs).drop("n_docs")
+    return stored(terms.groupBy(*keys).agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(
+        F.col("n_docs") >= least_docs).drop("n_docs"), "kept_terms")
+
+
+def _few(df: DataFrame) -> DataFrame:
+    """`df`, broadcast when it is joined if it has few enough rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _without_collisions(terms: DataFrame, least_docs: int) -> DataFrame:
-    """`terms` with a column `part`: 0, or the place of a term among those that share its digest."""
-    kept = _kept_terms(terms, ["lang", "digest"], least_docs).select("digest").distinct()
-    ends = terms.select("digest", "term").join(kept, "digest", "left_semi").groupBy("digest").agg(
-        F.min("term").alias("low"), F.max("term").alias("high"))
-    shared = stored(ends.where("low <> high").select("digest"), "shared_digests")
+def _digested(terms: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`terms` with a column `part` that tells terms of one digest apart, the kept ones, and their texts.
+
+    `part` is 0 where a digest has one term only.
+    """
+    kept = _kept_terms(terms, ["lang", "digest"], least_docs)
+    ends = stored(terms.select("digest", "term").join(_few(kept.select("digest").distinct()), "digest", "left_semi")
+                  .groupBy("digest").agg(F.min("term").alias("item"), F.max("term").alias("last")), "term_texts")
+    shared = ends.where("item <> last").select("digest")
+    none = F.lit(0).alias("part")
+    alone = ends.where("item = last").select("digest", none, "item")
     if shared.isEmpty():
-        return terms.withColumn("part", F.lit(0))
-    parts = terms.select("digest", "term").join(shared, "digest", "left_semi").distinct().withColumn(
-        "part", F.row_number().over(Window.partitionBy("digest").orderBy("term")))
-    return stored(terms.join(parts, ["digest", "term"], "left").fillna(0, ["part"]), "split_terms")
+        return terms.withColumn("part", none), kept.withColumn("part", none), alone
+    parts = stored(terms.select("digest", "term").join(shared, "digest", "left_semi").distinct().withColumn(
+        "part", F.row_number().over(Window.partitionBy("digest").orderBy("term"))), "shared_digests")
+    terms = stored(terms.join(parts, ["digest", "term"], "left").fillna(0, ["part"]), "terms")
+    return (terms, _kept_terms(terms, ["lang", "digest", "part"], least_docs),
+            alone.unionByName(parts.withColumnRenamed("term", "item")))
 
 
-def _frequency(n: Column, total: Column, terms: Column) -> Column:
-    """1 + floor(UNIT * (n + 1) / (total + terms)), in numbers that don't overflow."""
-    share = (n + 1).cast("decimal(28,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    return F.call_function("div", share, F.greatest(total + terms, F.lit(1)).cast("decimal(20,0)")) + 1
+def _frequency(n: Column, total: Column) -> Column:
+    """1 + floor(10**9 * (n + 1) / total), by long division in base 1000, which doesn't overflow."""
+    digits, rest = F.lit(1), n + 1
+    for unit in (1_000_000, 1_000, 1):
+        digits = digits + F.call_function("div", rest * 1000, total) * unit
+        rest = rest * 1000 % total
+    return digits
 
 
 def _excess(p: Column, q: Column) -> Column:
@@ -78,49 +103,52 @@ def _excess(p: Column, q: Column) -> Column:
 def _pair_values(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """For every source and each other one of its language, the excess summed over all kept terms.
 
-    Terms with the same two counts add the same. They are counted first, so
-    that terms missing from one source, or from both, take no rows.
+    Most terms are missing from most sources, and all terms missing from one
+    have one frequency `rare` there. So every pair starts from the sum for terms
+    missing from both. Then come the differences made by terms of either source,
+    counted by frequency, and of both.
     """
-    p, q = (lambda n: _frequency(n, F.col("total"), F.col("terms")),
-            lambda n: _frequency(n, F.col("other_total"), F.col("terms")))
-    none = F.lit(0).cast("bigint")
-    base = _excess(p(none), q(none))
-    pairs = groups.join(groups.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total")),
-                        "lang").where("source <> other")
-
-    alike = counts.groupBy("lang", "source", "n").agg(F.count("*").alias("m"))
-    here = pairs.join(alike, ["lang", "source"]).select(
-        "lang", "source", "other", (F.col("m") * (_excess(p(F.col("n")), q(none)) - base)).alias("value"))
-    there = pairs.join(alike.withColumnRenamed("source", "other"), ["lang", "other"]).select(
-        "lang", "source", "other", (F.col("m") * (_excess(p(none), q(F.col("n"))) - base)).alias("value"))
-    both = counts.join(counts.withColumnsRenamed({"source": "other", "n": "other_n"}), ["lang", "digest", "part"]
-                       ).where("source <> other").groupBy("lang", "source", "other", "n", "other_n").agg(
-        F.count("*").alias("m"))
-    n, other_n = F.col("n"), F.col("other_n")
-    both = pairs.join(both, ["lang", "source", "other"]).select("lang", "source", "other", (F.col("m") * (
-        _excess(p(n), q(other_n)) - _excess(p(n), q(none)) - _excess(p(none), q(other_n)) + base)).alias("value"))
-    missing = pairs.select("lang", "source", "other", (F.col("terms") * base).alias("value"))
-    return here.unionAll(there).unionAll(both).unionAll(missing).groupBy("lang", "source", "other").agg(
-        F.sum(F.col("value").cast("decimal(38,0)")).cast("bigint").alias("value")).withColumnRenamed("other", "item")
-
-
-def _top_terms(counts: DataFrame, groups: DataFrame, terms: DataFrame, ranks: int) -> DataFrame:
+    p, q, rare_p, rare_q = (F.col(c) for c in ("p", "q", "rare", "other_rare"))
+    base = _excess(rare_p, rare_q)
+    others = groups.select("lang", F.col("group").alias("other_group"), F.col("source").alias("item"),
+                           F.col("rare").alias("other_rare"))
+    pairs = groups.select("lang", "source", "group", "terms", "rare").join(others, "lang").where(
+        "group <> other_group")
+    alike = stored(counts.groupBy("group", "p").agg(F.count("*").alias("m")), "equal_frequencies")
+    here = pairs.join(alike, "group").select(
+        "group", "other_group", (F.col("m") * (_excess(p, rare_q) - base)).alias("value"))
+    there = pairs.join(alike.toDF("other_group", "q", "m"), "other_group").select(
+        "group", "other_group", (F.col("m") * (_excess(rare_p, q) - base)).alias("value"))
+
+    def both(p: Column, q: Column) -> Column:
+        return F.sum(_excess(p.p, q.p) - _excess(p.p, q.rare) - _excess(p.rare, q.p) + _excess(p.rare, q.rare))
+
+    # Each two sources of a term meet once here, for both directions.
+    a, b = F.col("a"), F.col("b")
+    met = counts.groupBy("lang", "digest", "part").agg(
+        F.sort_array(F.collect_list(F.struct("group", "p", "rare"))).alias("found")).where(F.size("found") > 1)
+    met = met.select("found", F.posexplode("found").alias("i", "a")).select(
+        "a", F.explode(F.slice("found", F.col("i") + 2, F.size("found"))).alias("b"))
+    met = stored(met.groupBy(a.group.alias("group"), b.group.alias("other_group")).agg(
+        both(a, b).alias("value"), both(b, a).alias("back")), "shared_terms")
+    values = [here, there, met.drop("back"), met.select("other_group", "group", "back"),
+              pairs.select("group", "other_group", F.col("terms") * base)]
+    total = reduce(DataFrame.unionAll, values).groupBy("group", "other_group").agg(F.sum("value").alias("value"))
+    return pairs.join(total, ["group", "other_group"]).select("lang", "source", "item", "value")
+
+
+def _top_terms(counts: DataFrame, groups: DataFrame, texts: DataFrame, ranks: int) -> DataFrame:
     """Every source's terms that it uses more than its language does, to rank `ranks`."""
-    p = _frequency(F.col("n"), F.col("total"), F.col("terms"))
-    q = _frequency(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
     group = ["lang", "source"]
-    above = stored(counts.join(groups, group).select(*group, "digest", "part", p.alias("p"), q.alias("q")).where(
-        "p > q").select(*group, "digest", "part", _excess(F.col("p"), F.col("q")).alias("value")), "typical_terms")
+    above = stored(counts.where("p > q").join(groups.select("group", "source"), "group").select(
+        *group, "digest", "part", _excess(F.col("p"), F.col("q")).alias("value")), "typical_terms")
     # The text settles ties, so all terms that tie at the last rank get theirs back.
     tally = above.groupBy(*group, "value").agg(F.count("*").alias("n"))
     higher = F.sum("n").over(Window.partitionBy(*group).orderBy(F.desc("value"))) - F.col("n")
     least = tally.withColumn("higher", higher).where(F.col("higher") < ranks).groupBy(*group).agg(
         F.min("value").alias("least"))
     wanted = above.join(least, group).where("value >= least").drop("least")
-    keys = ["digest", "part"]
-    texts = terms.join(wanted.select(*keys).distinct(), keys, "left_semi").groupBy(*keys).agg(
-        F.min("term").alias("item"))
-    return wanted.join(texts, keys).select(*group, "item", "value")
+    return wanted.join(texts, ["digest", "part"]).select(*group, "item", "value")
 
 
 def source_divergence(docs: DataFrame, least_docs: int = 3, ranks: int = 200,
@@ -143,20 +171,26 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, ranks: int = 200,
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     terms = stored(_term_counts(docs).withColumn("digest", digest(F.col("term")).cast("bigint")), "terms")
-    terms = _without_collisions(terms, least_docs)
+    terms, kept, texts = _digested(terms, least_docs)
     keys = ["lang", "digest", "part"]
-    counts = stored(terms.groupBy("source", *keys).agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")),
-                    "term_counts")
-    kept = _kept_terms(counts, keys, least_docs)
-    counts = stored(counts.drop("n_docs").join(kept, keys), "kept_counts")
+    counts = stored(terms.select("source", *keys, "n").join(_few(kept), keys).groupBy("source", *keys, "lang_n").agg(
+        F.sum("n").alias("n")), "term_counts")
 
+    # `all` is what a frequency is divided by: all occurrences, and one more for each kept term.
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     of_lang = kept.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
-    groups = stored(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
-                    .join(of_lang, "lang", "left").fillna(0), "sources")
-
-    pairs = _pair_values(counts.drop("lang_n"), groups)
-    top = _top_terms(counts, groups, terms, ranks)
+    groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+              .join(of_lang, "lang", "left").fillna(0)
+              .withColumn("all", F.greatest(F.col("total") + F.col("terms"), F.lit(1)))
+              .withColumn("rare", _frequency(F.lit(0).cast("bigint"), F.col("all")))
+              .withColumn("group", F.monotonically_increasing_id()))
+    groups = stored(groups, "sources")
+    counts = stored(counts.join(groups, ["lang", "source"]).select(
+        *keys, "group", "rare", _frequency(F.col("n"), F.col("all")).alias("p"),
+        _frequency(F.col("lang_n"), F.col("lang_total") + F.col("terms")).alias("q")), "frequencies")
+
+    pairs = _pair_values(counts, groups)
+    top = _top_terms(counts, groups, texts, ranks)
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return pairs.withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(best)).select(
