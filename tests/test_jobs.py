@@ -16,6 +16,28 @@ def test_sensor_avg_job_matches_emitted_windows(spark, sf):
     assert_same_rows(out, lateness.EMITTED_SENSOR_AVG_SQL, d, ["sensor_id", "ts_ms", "value"])
 
 
+@pytest.fixture(scope="module")
+def part_files(spark, tmp_path_factory):
+    """The odd tables, with the readings as a folder of three part files."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    spark.read.parquet(f"{data_dir('odd')}/readings.parquet").repartition(3).write.parquet(
+        f"{folder}/readings.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [
+    jobs.alert_job, jobs.group_max_clock_job, jobs.group_max_arrival_job, jobs.sensor_avg_job,
+    jobs.stream_late_quarantine, jobs.event_time_app_compact, jobs.dedup_deliveries,
+    jobs.latest_reading_per_sensor, jobs.corrected_sensor_avg], ids=lambda q: q.__name__)
+def test_jobs_read_folders_of_part_files(spark, part_files, query):
+    whole = query(spark, data_dir("odd"))
+    columns = [c for c in whole.columns if not (c in ("value", "line") and "ts_ms" in whole.columns)]
+    if "branch" in columns:  # the last digits of printed averages depend on the order of rows
+        columns = ["branch", F.when(F.col("branch") != "event", F.col("line")).alias("line")]
+    got, want = (sorted(map(repr, df.select(*columns).collect())) for df in (query(spark, part_files), whole))
+    assert want and got == want
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_quarantine_matches(spark, sf):
     d = data_dir(sf)
