@@ -131,6 +131,15 @@ def test_similar_lines_match_all_pairs(spark):
     assert len(set(group)) < len(lines) - 30
 
 
+def test_lines_from_one_template_stay(spark):
+    # Made-up lines of ten words, three of them their own: one more than may differ.
+    lines = [(i, f"order {i}a shipped to store {i}b with invoice number {i}c") for i in range(2000)]
+    docs = spark.createDataFrame([(i, line.translate(str.maketrans("0123456789", "qwertyuiop")))
+                                  for i, line in lines], "doc_id long, text string")
+    found = similar_lines.remove_similar_lines(docs)
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_very_long_lines_are_compared(spark):
     words = invented(8, 33_000).split()
     edited = [*words[:9], "new", *words[10:20_000], *words[20_100:]]
