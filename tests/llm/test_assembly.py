@@ -17,18 +17,33 @@ from tidemark.llm import mixing, packing
 
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 30), st.integers(0, 200)), min_size=1, max_size=8))
-def test_schedule_stays_within_one_block(sources):
+def test_schedule_stays_within_one_block_of_the_target(sources):
+    """Until a source runs out, each of those left has its share of the slots since the last one did."""
     shares, blocks = zip(*sources)
-    delivered = [0] * len(shares)
+    schedule, quotas = [], None
     for phase in mixing.phases(list(blocks), list(shares)):
-        assert phase.delivered == delivered
-        period, count = sum(phase.quotas), [0] * len(shares)
-        for slot, (source, k) in enumerate(mixing.due_first(phase.quotas), 1):
-            assert k == count[source]
-            count[source] += 1
-            assert all(abs(c - slot * q / period) < 1 for c, q in zip(count, phase.quotas))
-        delivered = [d + q * phase.periods for d, q in zip(delivered, phase.quotas)]
-    assert delivered == list(blocks)
+        schedule += [phase.period[i % len(phase.period)][0] for i in range(phase.slots)]
+    assert [schedule.count(i) for i in range(len(blocks))] == list(blocks)
+    left, since, count = list(blocks), 0, [0] * len(blocks)
+    for source in schedule:
+        quotas = [s if n else 0 for s, n in zip(shares, left)] if not since else quotas
+        since += 1
+        count[source] += 1
+        left[source] -= 1
+        assert all(abs(c - since * q / sum(quotas)) < 1 for c, q in zip(count, quotas))
+        if not left[source]:
+            since, count = 0, [0] * len(blocks)
+
+
+def test_small_tables_keep_their_weights(spark):
+    """Sources of 4,000 and 1,000 documents are mixed 2:1 until the smaller one ends."""
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, "large")
+                                    .otherwise("small").alias("source"))
+    order = [r.source for r in mixing.mix_sources(docs).orderBy("position").collect()]
+    end = len(order) - order[::-1].index("small")
+    for n in range(0, end, 500):
+        assert abs(order[:n].count("small") - n / 3) <= mixing.BLOCK + n / 500
+    assert abs(end - 3000) <= 3 * mixing.BLOCK
 
 
 def test_mixing_keeps_every_row(odd_docs, no_docs):

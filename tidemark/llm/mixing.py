@@ -7,14 +7,15 @@ first. This is proportionate-fair (Pfair) scheduling: at any slot, the blocks
 a source has delivered differ from its exact share by less than one.
 
 The schedule repeats every W slots, so one period is worked out once and every
-block finds its slot by arithmetic, in parallel. When a source runs out, a new
-schedule starts with the shares of those left. No document is dropped.
+block finds its slot by arithmetic, in parallel. After the last block of a source,
+a new schedule starts with the shares of those left, so every source keeps its
+weight among the others to its end. No document is dropped.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,25 +47,30 @@ def due_first(quotas: list[int]) -> list[tuple[int, int]]:
 
 
 class Phase(NamedTuple):
-    """Periods with the same quotas, one after another."""
+    """A schedule from one slot on, until the first of its sources runs out."""
 
     first_slot: int
-    periods: int
-    quotas: list[int]
+    slots: int
+    quotas: list[int]  # blocks of each source in a period
+    period: list[tuple[int, int]]  # source and its block number in each slot
     delivered: list[int]  # blocks of each source before this phase
 
 
 def phases(blocks: list[int], shares: list[int]) -> list[Phase]:
-    """Cut the schedule where a source runs out; at most two phases per source."""
-    left, slot, out = list(blocks), 0, []
+    """Cut the schedule where a source runs out; there are as many phases as sources at most."""
+    left, first, out = list(blocks), 0, []
     while any(left):
         quotas = [share if rest else 0 for share, rest in zip(shares, left)]
-        periods = min(rest // quota for rest, quota in zip(left, quotas) if quota)
-        if not periods:  # the last blocks of a source, spread over a shorter period
-            periods, quotas = 1, [min(q, rest) for q, rest in zip(quotas, left)]
-        out.append(Phase(slot, periods, quotas, [b - r for b, r in zip(blocks, left)]))
-        slot += periods * sum(quotas)
-        left = [rest - periods * quota for rest, quota in zip(left, quotas)]
+        period = due_first(quotas)
+        slot_of = {block: slot for slot, block in enumerate(period)}
+        slots = 1 + min((rest - 1) // quota * len(period) + slot_of[source, (rest - 1) % quota]
+                        for source, (rest, quota) in enumerate(zip(left, quotas)) if quota)
+        out.append(Phase(first, slots, quotas, period, [b - r for b, r in zip(blocks, left)]))
+        whole, part = divmod(slots, len(period))
+        begun = Counter(source for source, _ in period[:part])
+        left = [rest - whole * quota - begun[source]
+                for source, (rest, quota) in enumerate(zip(left, quotas))]
+        first += slots
     return out
 
 
@@ -149,12 +155,12 @@ def mix_sources(docs: DataFrame, shares: dict[str, int] | None = None,
 
     sizes = dict(ranked.groupBy("stream").count().collect())
     plan = phases([-(-sizes.get(i, 0) // BLOCK) for i in range(len(weights))], weights)
+    ends = [*(p.delivered for p in plan[1:]), [-(-sizes.get(i, 0) // BLOCK) for i in range(len(weights))]]
     spans, places = [], []
-    for number, phase in enumerate(plan):
-        period = sum(phase.quotas)
-        spans += [(i, number, start, start + quota * phase.periods, quota, phase.first_slot, period)
-                  for i, (start, quota) in enumerate(zip(phase.delivered, phase.quotas)) if quota]
-        places += [(i, number, k, slot) for slot, (i, k) in enumerate(due_first(phase.quotas))]
+    for number, (phase, end) in enumerate(zip(plan, ends)):
+        spans += [(i, number, phase.delivered[i], end[i], quota, phase.first_slot, len(phase.period))
+                  for i, quota in enumerate(phase.quotas) if quota]
+        places += [(i, number, k, slot) for slot, (i, k) in enumerate(phase.period)]
     span = spark.createDataFrame(spans, "stream int, phase int, from_block long, to_block long, "
                                         "quota long, first_slot long, period long")
     place = spark.createDataFrame(places, "stream int, phase int, turn long, slot_in_period long")
