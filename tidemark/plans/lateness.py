@@ -327,18 +327,18 @@ SELECT seq, sensor_id, event_ms, arrival_ms, watermark_ms FROM w
 WHERE event_ms - ((event_ms % 10000) + 10000) % 10000 + 60000 <= watermark_ms
 """
 
-_COUNTED = WATERMARKED + """,
+COUNTED = WATERMARKED + """,
 cw AS (SELECT w.*, event_ms - ((event_ms % 10000) + 10000) % 10000 - i * 10000 AS s
        FROM w, range(6) t(i)),
 c AS (SELECT *, s + 60000 > watermark_ms AS counted FROM cw
       WHERE s + 60000 <= (SELECT max(event_ms) - 12000 FROM w))
 """
 
-EMITTED_SENSOR_AVG_SQL = _COUNTED + """
+EMITTED_SENSOR_AVG_SQL = COUNTED + """
 SELECT sensor_id, s AS ts_ms, avg(reading) AS value FROM c WHERE counted GROUP BY ALL
 """
 
-LATE_WINDOW_CORRECTIONS_SQL = _COUNTED + """
+LATE_WINDOW_CORRECTIONS_SQL = COUNTED + """
 SELECT sensor_id, s AS ts_ms, count(*) FILTER (counted) AS n_counted, count(*) AS n_all,
        avg(reading) FILTER (counted) AS emitted_value, avg(reading) AS corrected_value
 FROM c GROUP BY ALL HAVING count(*) FILTER (counted) < count(*)
