@@ -39,9 +39,9 @@ def test_index_remembers_earlier_batches(spark, odd_docs):
     assert index.read().count() == rows
 
 
-def test_drop_copies_keeps_all_columns(odd_docs):
+def test_drop_copies_keeps_all_columns(spark, odd_docs):
     clash = odd_docs.withColumn("digest", F.lit(1)).withColumn("Keep_ID", F.lit("x"))
-    out = exact_dedup.drop_copies(clash)
+    out = exact_dedup.drop_copies(clash, exact_dedup.new_index(spark))
     assert out.columns == clash.columns
     assert sorted(r.doc_id for r in out.collect()) == [1, 3, 4, 6, *range(7, 16)]
 

@@ -86,31 +86,37 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """`docs` with one row per distinct text: the one with the smallest doc_id.
+def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """`docs` with one row for every text that `index` lacks; the texts are added to it.
 
-    All columns are kept as they are. Of rows that repeat both doc_id and
-    text, one stays.
+    Of equal texts, the row with the smallest doc_id stays. All columns are
+    kept as they are. Of rows that repeat both doc_id and text, one stays. Running
+    the same batch again gives the same rows.
     """
-    digest, keep_id = clean_name(docs, "digest"), clean_name(docs, "keep_id")
+    digest = clean_name(docs, "digest")
     tagged = docs.withColumn(digest, text_digest(F.col("text")))
-    keep = tagged.groupBy(digest).agg(F.min("doc_id").alias(keep_id))
-    keep = keep.select(F.col(digest).alias(f"{digest}_"), keep_id)
+    index.append(tagged.groupBy(F.col(digest).alias("digest")).agg(
+        F.min(F.col("doc_id").cast("bigint")).alias("keep_id")))
+    keep = index.read().toDF("indexed_digest", "indexed_id")
     # The id is part of the key, so the copies of one text spread over all
     # tasks and all but one of them fall away there.
-    same = (F.col(digest) == F.col(f"{digest}_")) & F.col("doc_id").eqNullSafe(F.col(keep_id))
+    same = (tagged[digest] == keep["indexed_digest"]) & tagged["doc_id"].eqNullSafe(keep["indexed_id"])
     return (tagged.join(keep, same, "left_semi")
             .dropDuplicates([digest, "doc_id"]).select(*docs.columns))
 
 
+def new_index(spark: SparkSession) -> DigestIndex:
+    """An empty index in the shared folder, with a bucket for each shuffle partition."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return DigestIndex(spark, run_folder(spark, "digest_index"), buckets)
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents repeat the text of another one, over the whole table.
 
     Columns: doc_id, keep_id, group_size, kept, text_sha256.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index = DigestIndex(spark, run_folder(spark, "digest_index"), buckets)
-    return find_copies(documents(spark, tables), index).select(
+    return find_copies(documents(spark, tables), new_index(spark)).select(
         "doc_id", "keep_id", "group_size", "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
