@@ -31,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of every text."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, exact_dedup.new_index(spark))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
