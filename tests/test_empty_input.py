@@ -45,7 +45,8 @@ def test_empty_tables(spark, empty_tables, query):
 
 JOBS = [jobs.alert_job, jobs.group_max_clock_job, jobs.group_max_arrival_job, jobs.sensor_avg_job,
         jobs.stream_late_quarantine, jobs.event_time_app, jobs.event_time_app_compact,
-        jobs.dedup_deliveries, jobs.latest_reading_per_sensor, jobs.corrected_sensor_avg]
+        jobs.dedup_deliveries, jobs.latest_reading_per_sensor, jobs.corrected_sensor_avg,
+        jobs.always_on_app, jobs.live_window_fold]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
