@@ -18,6 +18,7 @@ from tidemark.sources.tables import read_sensors
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
+BROADCAST_ROWS = 500_000  # of an alert and a minute
 
 
 def _by_hour(df: DataFrame, before_ms: int, after_ms: int) -> DataFrame:
@@ -27,18 +28,33 @@ def _by_hour(df: DataFrame, before_ms: int, after_ms: int) -> DataFrame:
     return df.withColumn("hour", F.explode(hours)).withColumn("own", F.col("hour") == floor_to(e, HOUR_MS))
 
 
+def _minute_before(alerts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per alert (`seq`), count and mean of its sensor's readings in the 60 s before it.
+
+    An alert meets the readings of two calendar minutes. Only those are moved,
+    and a sensor with most of the readings is spread over as many keys as it has
+    minutes with alerts.
+    """
+    minute = floor_to("event_ms", MINUTE_MS)
+    wanted = alerts.select("sensor_id", F.col("seq").alias("alert_seq"), F.col("event_ms").alias("alert_ms"),
+                           F.explode(F.array(minute, minute - MINUTE_MS)).alias("minute"))
+    if wanted.count() <= BROADCAST_ROWS:  # else Spark joins them by a shuffle
+        wanted = F.broadcast(wanted)
+    before = F.col("alert_ms") - F.col("event_ms")
+    near = rows.filter(~F.isnan("reading")).withColumn("minute", minute).join(wanted, ["sensor_id", "minute"])
+    return (near.filter((before > 0) & (before <= MINUTE_MS)).dropDuplicates(["alert_seq", "seq"])
+            .groupBy(F.col("alert_seq").alias("seq")).agg(
+                F.count("*").alias("n_before"), F.avg("reading").alias("avg_before")))
+
+
 def alert_context(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every alert with its sensor's last minute, its shard, and how many others in its group alerted too.
 
     "Too" means at most 5 s before or after, the sensors' reporting interval.
     """
-    once = readings(spark, base_dir).dropDuplicates(["seq"])
-    last_minute = Window.partitionBy("sensor_id", "hour").orderBy("event_ms").rangeBetween(-MINUTE_MS, -1)
-    number = F.when(~F.isnan("reading"), F.col("reading"))
-    alerts = (_by_hour(once, MINUTE_MS, 0)
-              .withColumn("n_before", F.count(number).over(last_minute))
-              .withColumn("avg_before", F.avg(number).over(last_minute))
-              .filter(F.col("own") & is_alert()).drop("hour", "own"))
+    rows = readings(spark, base_dir)
+    alerts = rows.filter(is_alert()).dropDuplicates(["seq"])
+    alerts = alerts.join(_minute_before(alerts, rows), "seq", "left").fillna(0, ["n_before"])
     around = (Window.partitionBy("sensor_group", "hour").orderBy("event_ms")
               .rangeBetween(-5 * SECOND_MS, 5 * SECOND_MS))
     alerts = (_by_hour(alerts, 5 * SECOND_MS, 5 * SECOND_MS)
