@@ -1,7 +1,8 @@
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from conftest import assert_same_rows, data_dir, rows_of
 from tidemark.operators import custom
 from tidemark.operators import windows as W
 from tidemark.plans import paths
@@ -45,3 +46,31 @@ def test_fold_equals_builtin_group_max(spark):
                                merge=paths.max_fold_merge)
     builtin = W.group_max(df, "sensor_id")
     assert rows_of(fold.select(*keys, "acc.ts", "acc.value")) == rows_of(builtin.select(*keys, "ts_ms", "value"))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", [(paths.window_fold, paths.WINDOW_FOLD_SQL),
+                                       (paths.window_apply, paths.WINDOW_APPLY_SQL)], ids=["fold", "apply"])
+def test_sliding_windows_match_sql(spark, query, sql, sf):
+    assert_same_rows(query(spark, data_dir(sf)), sql, data_dir(sf))
+
+
+@pytest.mark.parametrize("size_ms,slide_ms", [(60, 10), (25, 10), (10, 10), (7, 10)])
+def test_sliding_windows_of_any_size_hold_each_row(spark, size_ms, slide_ms):
+    """Sizes that are no multiple of the slide, and windows with gaps between them; some times before 1970."""
+    times = [-61, -60, -7, -1, 0, 3, 7, 9, 10, 24, 25, 59, 60, 61, 61, 500]
+    rows = [("s", t, float(i), 1_000 - 7 * i, i) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "sensor_id string, event_ms long, reading double, arrival_ms long, seq long")
+    expected = {}
+    for _, t, _, arrival, i in sorted(rows, key=lambda r: r[3]):
+        for start in range(-200, 600, slide_ms):
+            if start <= t < start + size_ms:
+                expected.setdefault(start, []).append(i)
+
+    def text(acc, r):
+        return F.concat(acc, F.lit(" "), r["seq"].cast("string"))
+
+    for merge in (None, lambda a, b: F.concat(a, b)):
+        out = custom.fold_sliding_windows(df, "sensor_id", F.lit(""), text, ["seq"], merge=merge, slice_ms=20,
+                                          size_ms=size_ms, slide_ms=slide_ms)
+        assert {r.window_start_ms: [int(i) for i in r.acc.split()] for r in out.collect()} == expected

@@ -84,9 +84,8 @@ def max_fold_merge(earlier, later):
 
 def window_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     """The maximum fold run over each sensor's sliding windows, in arrival order."""
-    df = W.sliding_window(readings(spark, base_dir).select("sensor_id", "event_ms", "reading", "arrival_ms", "seq"))
-    out = custom.fold_windows(df, ["sensor_id", "window_start_ms"], max_fold_seed(), max_fold_step,
-                              fields=["event_ms", "reading"], merge=max_fold_merge, slice_ms=10_000)
+    out = custom.fold_sliding_windows(readings(spark, base_dir), "sensor_id", max_fold_seed(), max_fold_step,
+                                      fields=["reading"], merge=max_fold_merge)
     return out.select("sensor_id", F.col("window_start_ms").alias("ts_ms"),
                       F.col("acc.ts").alias("last_event_ms"), F.col("acc.value").alias("value"))
 
@@ -101,9 +100,7 @@ def readings_count_mean(rows):
 
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """A whole-window function over each sensor's sliding windows."""
-    df = W.sliding_window(readings(spark, base_dir).select("sensor_id", "event_ms", "reading", "arrival_ms", "seq"))
-    out = custom.apply_windows(df, ["sensor_id", "window_start_ms", "window_end_ms"], readings_count_mean,
-                               fields=["reading"])
+    out = custom.apply_sliding_windows(readings(spark, base_dir), "sensor_id", readings_count_mean, fields=["reading"])
     return out.select("sensor_id", F.col("window_start_ms").alias("ts_ms"), "window_end_ms",
                       "result.n", "result.value", "result.readings")
 
