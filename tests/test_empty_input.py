@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import console, feeds, health, jobs, lateness, paths, registry
+from tidemark.plans import console, drift, feeds, health, jobs, lateness, paths, registry
 from tidemark.sources.tables import CONSOLE_LINES_SCHEMA, READINGS_SCHEMA, SENSORS_SCHEMA
 
 QUERIES = [
@@ -21,6 +21,7 @@ QUERIES = [
     registry.retired_sensor_readings, registry.sensor_completeness,
     feeds.delay_arrivals, feeds.generate_readings, feeds.text_sink_roundtrip, feeds.ingest_readings,
     console.parse_console_lines, console.console_line_summary,
+    drift.sensor_level_shifts, drift.sensor_peer_offsets,
 ]
 
 
