@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume on a cluster. Window collections (whole-window
@@ -18,15 +21,31 @@ RECOMMENDED_CONF = {
 }
 
 # For streaming state larger than executor memory (deduplication keys, the
-# revised-average windows, live panes at fleet scale): keep state in RocksDB
-# on local disk instead of the JVM heap. On small state the default store is
-# faster.
+# revised-average windows): keep state in RocksDB on local disk instead of the
+# JVM heap. On small state the default store is faster. Live panes always need
+# it for their timers.
 LARGE_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings, and set back the ones before."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def local_session(cores: int = 8, app_name: str = "tidemark") -> SparkSession:
     """A local session with the recommended settings (the web UI off)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
