@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from tidemark.plans import console, registry, trends
-from tidemark.sources.tables import read_console_lines
+from tidemark.sources.tables import READINGS_SCHEMA, SENSORS_SCHEMA, read_console_lines
 
 CASES = [
     (trends.alert_context, trends.ALERT_CONTEXT_SQL),
@@ -33,3 +33,17 @@ def test_console_output_latency(spark):
     want = {key: (len(v), min(v), sorted(v)[math.ceil(len(v) / 2) - 1],
                   sorted(v)[-(-99 * len(v) // 100) - 1], max(v)) for key, v in lags.items()}
     assert want == {(r[0], r[1]): tuple(r[2:]) for r in console.console_output_latency(spark, d).collect()}
+
+
+def test_context_of_many_alerts_at_once(spark, scratch_dir):
+    """Alerts are not paired with the readings before them, nor listed for each other."""
+    n = 20_000
+    rows = spark.range(n).selectExpr("'g' sensor_group", "concat('s', id % 2) sensor_id", "id event_ms",
+                                     "101D reading", "id arrival_ms", "id seq")
+    rows.write.parquet(f"{scratch_dir}/readings.parquet")
+    spark.createDataFrame([], SENSORS_SCHEMA).write.parquet(f"{scratch_dir}/sensors.parquet")
+    assert spark.read.parquet(f"{scratch_dir}/readings.parquet").columns == READINGS_SCHEMA.names
+    found = trends.alert_context(spark, scratch_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "alert_seq" not in plan and "collect_set" not in plan
+    assert found.where("n_before = seq div 2 and n_other_sensors = 1").count() == n

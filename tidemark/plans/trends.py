@@ -7,7 +7,7 @@ of the rows is so spread over as many tasks as it has hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import floor_to
@@ -18,33 +18,71 @@ from tidemark.sources.tables import read_sensors
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
-BROADCAST_ROWS = 500_000  # of an alert and a minute
+BROADCAST_ROWS = 500_000  # of a sensor and a minute
 
 
-def _by_hour(df: DataFrame, before_ms: int, after_ms: int) -> DataFrame:
+def _by_hour(df: DataFrame, before_ms: int, after_ms: int, time_col: str = "event_ms") -> DataFrame:
     """Each row in its own `hour` (`own` is true) and in every hour whose rows look back or ahead to it."""
-    e, hour = F.col("event_ms"), F.lit(HOUR_MS).cast("bigint")
+    e, hour = F.col(time_col), F.lit(HOUR_MS).cast("bigint")
     hours = F.sequence(floor_to(e - after_ms, HOUR_MS), floor_to(e + before_ms, HOUR_MS), hour)
     return df.withColumn("hour", F.explode(hours)).withColumn("own", F.col("hour") == floor_to(e, HOUR_MS))
 
 
 def _minute_before(alerts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per alert (`seq`), count and mean of its sensor's readings in the 60 s before it.
+    """Per sensor and time of an alert, count and mean of the sensor's readings in the 60 s before it.
 
-    An alert meets the readings of two calendar minutes. Only those are moved,
-    and a sensor with most of the readings is spread over as many keys as it has
-    minutes with alerts.
+    Those 60 s are the end of one calendar minute and the start of the next. Only
+    such minutes are moved. Running sums from both ends of a minute serve all of
+    its alerts, so no alert is paired with each reading before it.
     """
-    minute = floor_to("event_ms", MINUTE_MS)
-    wanted = alerts.select("sensor_id", F.col("seq").alias("alert_seq"), F.col("event_ms").alias("alert_ms"),
-                           F.explode(F.array(minute, minute - MINUTE_MS)).alias("minute"))
-    if wanted.count() <= BROADCAST_ROWS:  # else Spark joins them by a shuffle
-        wanted = F.broadcast(wanted)
-    before = F.col("alert_ms") - F.col("event_ms")
-    near = rows.filter(~F.isnan("reading")).withColumn("minute", minute).join(wanted, ["sensor_id", "minute"])
-    return (near.filter((before > 0) & (before <= MINUTE_MS)).dropDuplicates(["alert_seq", "seq"])
-            .groupBy(F.col("alert_seq").alias("seq")).agg(
-                F.count("*").alias("n_before"), F.avg("reading").alias("avg_before")))
+    minute, e = floor_to("event_ms", MINUTE_MS), F.col("event_ms")
+    ends = F.inline(F.array(
+        F.struct(minute.alias("minute"), e.alias("at_ms"), F.lit(True).alias("is_start")),
+        F.struct((minute - MINUTE_MS).alias("minute"), (e - MINUTE_MS).alias("at_ms"), F.lit(False).alias("is_start"))))
+    asked = alerts.select("sensor_id", "event_ms").distinct().select("sensor_id", e.alias("alert_ms"), ends)
+    minutes = asked.select("sensor_id", "minute").distinct()
+    if minutes.count() <= BROADCAST_ROWS:  # else Spark joins them by a shuffle
+        minutes = F.broadcast(minutes)
+    near = rows.filter(~F.isnan("reading")).select("sensor_id", minute.alias("minute"), e.alias("at_ms"), "reading", "seq")
+    near = near.join(minutes, ["sensor_id", "minute"], "left_semi").dropDuplicates(["sensor_id", "minute", "seq"])
+    both = near.drop("seq").unionByName(asked, allowMissingColumns=True)
+    # At one time, an alert stands before the readings: they count towards the end of a minute only.
+    is_reading = F.col("alert_ms").isNull()
+    sensor_minute = Window.partitionBy("sensor_id", "minute")
+    upto = sensor_minute.orderBy("at_ms", is_reading).rowsBetween(Window.unboundedPreceding, 0)
+    since = sensor_minute.orderBy(F.desc("at_ms"), is_reading.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    sums = both.select("sensor_id", "alert_ms", *[
+        F.when(F.col("is_start"), f("reading").over(upto)).otherwise(f("reading").over(since)).alias(name)
+        for f, name in ((F.count, "n"), (F.sum, "total"))]).filter("alert_ms is not null")
+    n = F.sum("n")
+    return sums.groupBy("sensor_id", F.col("alert_ms").alias("event_ms")).agg(
+        n.alias("n_before"), F.when(n > 0, F.sum("total") / n).alias("avg_before"))
+
+
+def _sensors_around(alerts: DataFrame, within_ms: int) -> DataFrame:
+    """Per group and time of an alert, how many sensors of the group alerted at most `within_ms` before or after.
+
+    A sensor's alerts are near to certain stretches of time. Counting the stretches
+    that have begun and not ended tells how many sensors are near, without a list
+    of them for each alert.
+    """
+    times = _by_hour(alerts.select("sensor_group", "sensor_id", "event_ms").distinct(), within_ms, within_ms)
+    e = F.col("event_ms")
+    sensor = Window.partitionBy("sensor_group", "hour", "sensor_id").orderBy("event_ms")
+    times = times.withColumn("begins", F.coalesce(e - F.lag(e).over(sensor) > 2 * within_ms, F.lit(True))).withColumn(
+        "ends", F.coalesce(F.lead(e).over(sensor) - e > 2 * within_ms, F.lit(True)))
+
+    def mark(at: Column, place: int, change: Column, asked: Column) -> Column:
+        return F.struct(at.alias("event_ms"), F.lit(place).alias("place"), change.alias("change"), asked.alias("asked"))
+
+    marks = times.select("sensor_group", "hour", F.inline(F.array(
+        mark(e - within_ms, 0, F.col("begins").cast("bigint"), F.lit(False)),
+        mark(e, 1, F.lit(0).cast("bigint"), F.col("own")),
+        mark(e + within_ms, 2, -F.col("ends").cast("bigint"), F.lit(False)))))
+    so_far = Window.partitionBy("sensor_group", "hour").orderBy("event_ms", "place").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return marks.withColumn("n_sensors", F.sum("change").over(so_far)).filter("asked").select(
+        "sensor_group", "event_ms", "n_sensors").distinct()
 
 
 def alert_context(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,16 +92,12 @@ def alert_context(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = readings(spark, base_dir)
     alerts = rows.filter(is_alert()).dropDuplicates(["seq"])
-    alerts = alerts.join(_minute_before(alerts, rows), "seq", "left").fillna(0, ["n_before"])
-    around = (Window.partitionBy("sensor_group", "hour").orderBy("event_ms")
-              .rangeBetween(-5 * SECOND_MS, 5 * SECOND_MS))
-    alerts = (_by_hour(alerts, 5 * SECOND_MS, 5 * SECOND_MS)
-              .withColumn("n_other_sensors", (F.size(F.collect_set("sensor_id").over(around)) - 1).cast("bigint"))
-              .filter("own"))
     shards = read_sensors(spark, base_dir).select("sensor_id", F.col("shard").cast("bigint").alias("shard"))
-    return alerts.join(shards.dropDuplicates(["sensor_id"]), "sensor_id", "left").select(
-        "seq", "sensor_id", "sensor_group", "event_ms", "reading", "shard", "n_before", "avg_before",
-        "n_other_sensors")
+    return (alerts.join(_minute_before(alerts, rows), ["sensor_id", "event_ms"])
+            .join(_sensors_around(alerts, 5 * SECOND_MS), ["sensor_group", "event_ms"])
+            .join(shards.dropDuplicates(["sensor_id"]), "sensor_id", "left").select(
+                "seq", "sensor_id", "sensor_group", "event_ms", "reading", "shard", "n_before", "avg_before",
+                (F.col("n_sensors") - 1).alias("n_other_sensors")))
 
 
 def group_alert_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
