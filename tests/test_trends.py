@@ -47,3 +47,8 @@ def test_context_of_many_alerts_at_once(spark, scratch_dir):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "alert_seq" not in plan and "collect_set" not in plan
     assert found.where("n_before = seq div 2 and n_other_sensors = 1").count() == n
+
+
+def test_grid_copies_are_not_shuffled(spark):
+    plan = trends.resample_readings(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")

@@ -139,12 +139,15 @@ def resample_readings(spark: SparkSession, base_dir: str, step_ms: int = 5 * SEC
     """Every sensor's latest reading at each multiple of `step_ms`, if it is younger than `hold_ms`."""
     rows = readings(spark, base_dir).filter(~F.isnan("reading"))
     last = F.max(F.struct("event_ms", "arrival_ms", "seq", "reading")).alias("last")
-    # First one reading per grid step, then its copies on the grid times that it holds for.
+    # One reading per grid step. It holds until the sensor's next one, or until it is too old.
     steps = rows.groupBy("sensor_id", (-floor_to(-F.col("event_ms"), step_ms)).alias("t_ms")).agg(last)
-    held = F.sequence("t_ms", F.col("last.event_ms") + F.lit(hold_ms - 1), F.lit(step_ms).cast("bigint"))
-    grid = steps.select("sensor_id", F.explode(held).alias("t_ms"), "last.*").groupBy("sensor_id", "t_ms").agg(last)
-    return grid.select("sensor_id", "t_ms", "last.event_ms", "last.reading",
-                       (F.col("t_ms") - F.col("last.event_ms")).alias("age_ms"))
+    steps = _by_hour(steps.select("sensor_id", "t_ms", "last.event_ms", "last.reading"), 0, hold_ms, "t_ms")
+    following = F.lead("t_ms").over(Window.partitionBy("sensor_id", "hour").orderBy("t_ms"))
+    until = F.least(F.col("event_ms") + F.lit(hold_ms - 1), following - F.lit(1))  # without a next one, the former
+    held = steps.withColumn("until", until).filter("own and until >= t_ms")
+    grid = held.select("sensor_id", "event_ms", "reading", F.explode(
+        F.sequence("t_ms", "until", F.lit(step_ms).cast("bigint"))).alias("t_ms"))
+    return grid.select("sensor_id", "t_ms", "event_ms", "reading", (F.col("t_ms") - F.col("event_ms")).alias("age_ms"))
 
 
 VALID = ("sensor_group IS NOT NULL AND sensor_id IS NOT NULL "
