@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from tidemark.plans import feeds, paths
+from tidemark.sources import generate
 
 CASES = [
     (feeds.events_as_readings, feeds.EVENTS_AS_READINGS_SQL),
@@ -125,3 +127,11 @@ def test_row_numbers_survive_a_write(spark, scratch_dir):
     ranks = spark.read.parquet(f"{scratch_dir}/ranked").agg({"rank": "max"}).first()[0]
     assert ranks == 199_999
     assert spark.read.parquet(f"{scratch_dir}/ranked").select("rank").distinct().count() == 200_000
+
+
+def test_generated_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(generate, "ROWS_PER_TASK", 1_000)
+    sensors = spark.range(200).selectExpr("concat('s', id) sensor_id", "'g' sensor_group")
+    rows = generate.generate_readings(sensors, ticks=100)
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 10 and max(r["count"] for r in tasks) < 5_000

@@ -47,8 +47,7 @@ def reading_columns(seq, tick_ms, seed: int = SEED) -> list[Column]:
     ]
 
 
-# Generated rows per task: each sensor range explodes into this many rows at most.
-ROWS_PER_TASK = 5_000_000
+ROWS_PER_TASK = 250_000  # generated rows, about
 
 
 def ranked_sensors(sensors: DataFrame, n_ranges: int | None = None) -> DataFrame:
@@ -66,13 +65,11 @@ def generate_readings(sensors: DataFrame, seed: int = SEED, start_ms: int = STAR
                       ticks: int = TICKS, interval_ms: int = INTERVAL_MS) -> DataFrame:
     """One reading per registered sensor and tick, with seq = tick * N + rank.
 
-    Each range of sensors explodes into its rows inside one task, so the
-    number of ranges is sized to keep a task near `ROWS_PER_TASK` rows.
+    The registry is small beside the rows made from it, so its sensors are dealt
+    to a number of tasks that follows from the rows.
     """
-    spark = sensors.sparkSession
-    n = sensors.count()
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = ranked_sensors(sensors, n_ranges=max(default, -(-n * ticks // ROWS_PER_TASK)))
+    tasks = max(1, -(-sensors.count() * ticks // ROWS_PER_TASK))
+    ranked = ranked_sensors(sensors).repartition(tasks, "rank")
     rows = ranked.select("sensor_id", "sensor_group", "rank", "n_sensors",
                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks - 1).cast("long"))).alias("tick"))
     rows = rows.select(
