@@ -135,3 +135,15 @@ def test_generated_rows_are_spread_over_tasks(spark, monkeypatch):
     rows = generate.generate_readings(sensors, ticks=100)
     tasks = rows.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 10 and max(r["count"] for r in tasks) < 5_000
+
+
+def test_a_full_hour_is_written_by_many_tasks(spark, scratch_dir, monkeypatch):
+    from tidemark.sources import ingest
+
+    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 100)
+    raw = spark.range(4_000).selectExpr("'g' sensor_group", "'s' sensor_id", "id event_ms", "1D reading",
+                                        "id arrival_ms", "id seq")
+    ingest.ingest(spark, raw, f"{scratch_dir}/table", f"{scratch_dir}/bad")
+    table = ingest.read_ingested(spark, f"{scratch_dir}/table")
+    assert table.count() == 4_000
+    assert table.select(F.input_file_name()).distinct().count() > ingest.FILES_PER_HOUR

@@ -14,7 +14,7 @@ files again appends nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,8 @@ from tidemark.functions.timecols import floor_to, ms_to_timestamp
 from tidemark.sources.tables import READING_COLUMNS, READINGS_SCHEMA, invalid_readings, valid_readings
 
 HOUR_MS = 3_600_000
-FILES_PER_HOUR = 8  # at most, for each load
+FILES_PER_HOUR = 8  # at most, for each load, unless an hour needs more
+ROWS_PER_FILE = 1_000_000  # about, in such an hour
 TABLE_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("event_time", T.TimestampType()),
                              T.StructField("hour", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("reason", T.StringType())])
@@ -38,12 +39,27 @@ def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return None
 
 
+def _hour() -> Column:
+    return (floor_to("event_ms", HOUR_MS) / HOUR_MS).cast("bigint")
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Valid rows, one per delivery number, with event_time and hour."""
     rows = valid_readings(raw).dropDuplicates(["seq"])
     return rows.select(*READING_COLUMNS,
                        ms_to_timestamp("event_ms").alias("event_time"),
-                       (floor_to("event_ms", HOUR_MS) / HOUR_MS).cast("bigint").alias("hour"))
+                       _hour().alias("hour"))
+
+
+def _spread(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Clean rows dealt to the tasks that write them: those of a full hour go to as many as it needs."""
+    files = F.greatest(F.lit(FILES_PER_HOUR), F.ceil(F.count("*") / ROWS_PER_FILE))
+    hours = valid_readings(raw).groupBy(_hour().alias("hour")).agg(files.alias("files"))
+    rows = rows.join(F.broadcast(hours), "hour")
+    keys = ["hour", F.pmod("seq", "files")]
+    tasks = raw.count() // ROWS_PER_FILE
+    few = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(*keys) if few else rows.repartition(tasks, *keys)).drop("files")
 
 
 def ingest(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -52,7 +68,7 @@ def ingest(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path
     table = _existing(spark, table_path, TABLE_SCHEMA)
     if table is not None:
         rows = rows.join(table.select("hour", "seq"), ["hour", "seq"], "left_anti")
-    (rows.repartition("hour", F.pmod("seq", F.lit(FILES_PER_HOUR)))
+    (_spread(rows, raw)
      .write.mode("append").partitionBy("hour").parquet(table_path))
 
     bad = invalid_readings(raw).dropDuplicates(["seq"])
