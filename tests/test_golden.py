@@ -115,3 +115,13 @@ def test_strict_record_rejects_nulls(spark):
         as_readings(df).collect()
     assert "reading without sensor_id" in str(err.value)
     assert isinstance(err.value, PySparkException)
+
+
+def test_sliding_sums_shuffle_a_reading_before_it_is_dealt_to_windows(golden):
+    sums = W.sliding_sums(golden)
+    got = sorted((r.sensor_id, r.window_start_ms - T0, r.total, r.n)
+                 for r in sums.where("sensor_id = 'sensor-0000'").collect())
+    assert got == ([("sensor-0000", -50000, 60.0, 3)] + [("sensor-0000", s, 100.0, 4) for s in range(-40000, 1, 10000)]
+                   + [("sensor-0000", 10000, 40.0, 1)])
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")

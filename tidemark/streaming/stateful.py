@@ -79,9 +79,7 @@ def merged_latest(updates: DataFrame) -> DataFrame:
 
 def window_sums(rows: DataFrame) -> DataFrame:
     """Sum and count of the readings in each sensor's sliding windows."""
-    rows = W.sliding_window(valid_readings(rows).select("sensor_id", "event_ms", "reading"))
-    return rows.groupBy("sensor_id", "window_start_ms").agg(
-        F.sum("reading").alias("total"), F.count(F.lit(1)).alias("n"))
+    return W.sliding_sums(valid_readings(rows))
 
 
 def merged_corrected(updates: DataFrame) -> DataFrame:
