@@ -4,6 +4,7 @@ import random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of
 from tidemark.operators.running import running_sums
@@ -53,3 +54,10 @@ def test_differences_for_groups_of_every_size(spark):
     expected = {f"{g}-{i}": x - median(values[:i] + values[i + 1:])
                 for g, values in groups.items() if len(values) > 1 for i, x in enumerate(values)}
     assert {r.sensor_id: r.difference for r in drift.peer_differences(df).collect()} == expected
+
+
+def test_running_sums_in_given_parts(spark):
+    rows = [("a", i, i % 5) for i in range(100)]
+    df = spark.createDataFrame(rows[::-1], "name string, place long, amount long")
+    found = running_sums(df, "name", ["place"], {"total": "amount"}, part=F.floor(F.col("place") / 7))
+    assert {r.place: r.total for r in found.collect()} == {i: sum(r[2] for r in rows[:i + 1]) for i in range(100)}

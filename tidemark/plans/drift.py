@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timecols import floor_to
 from tidemark.operators.running import running_sums
 from tidemark.plans.paths import readings
 from tidemark.plans.trends import RESAMPLE_READINGS_SQL, resample_readings
 from tidemark.sources.tables import read_sensors
 from tidemark.workspace import checkpointed
 
+PART_MS = 600_000  # of a sensor's readings that one task sorts by time
+
 
 def level_shifts(rows: DataFrame) -> DataFrame:
     """Where each sensor's level most clearly shifted, by Pettitt's rank test.
@@ -26,24 +29,26 @@ def level_shifts(rows: DataFrame) -> DataFrame:
     # Equal readings share one rank, so ranks come from the distinct readings of a sensor.
     values = rows.groupBy("sensor_id", "reading").agg(F.count("*").alias("same"))
     ranked = running_sums(values, "sensor_id", ["reading"], {"not_above": "same"})
-    sizes = ranked.groupBy("sensor_id").agg(F.sum("same").alias("n"))
+    sizes = rows.groupBy("sensor_id").agg(F.count("*").alias("n"))
     # Twice the rank, less its mean: a sum of these over the first k readings is the statistic at k.
     excess = (2 * F.col("not_above") - F.col("same") - F.col("n")).alias("excess")
-    scores = ranked.join(sizes, "sensor_id").select("sensor_id", "reading", "n", excess)
-    scored = rows.join(scores, ["sensor_id", "reading"]).withColumn("one", F.lit(1))
-    running = running_sums(scored, "sensor_id", ["event_ms", "arrival_ms", "seq"], {"u": "excess", "k": "one"})
+    scores = ranked.join(sizes, "sensor_id").select("sensor_id", "reading", excess)
+    scored = rows.join(scores, ["sensor_id", "reading"]).drop("reading").withColumn("one", F.lit(1))
+    running = running_sums(scored, "sensor_id", ["event_ms", "arrival_ms", "seq"], {"u": "excess", "k": "one"},
+                           part=floor_to("event_ms", PART_MS))
     before = (F.col("u") - F.col("excess")).alias("statistic")
-    best = F.max(F.struct(F.abs(before), (1 - F.col("k")).alias("minus_k"), "event_ms", before, "n")).alias("best")
-    n, u = F.col("best.n").cast("double"), F.col("best.statistic").cast("double")
-    return running.where("k > 1").groupBy("sensor_id").agg(best).select(
-        "sensor_id", "best.n", (-F.col("best.minus_k")).alias("n_before"), F.col("best.event_ms").alias("shift_ms"),
+    best = F.max(F.struct(F.abs(before), (1 - F.col("k")).alias("minus_k"), "event_ms", before)).alias("best")
+    n, u = F.col("n").cast("double"), F.col("best.statistic").cast("double")
+    return running.where("k > 1").groupBy("sensor_id").agg(best).join(sizes, "sensor_id").select(
+        "sensor_id", "n", (-F.col("best.minus_k")).alias("n_before"), F.col("best.event_ms").alias("shift_ms"),
         "best.statistic", F.least(F.lit(1.0), 2 * F.exp(-6 * u * u / (n * n * n + n * n))).alias("p_value"))
 
 
 def sensor_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, the reading at which its level most clearly shifted, and how sure that is."""
     rows = readings(spark, base_dir).where(~F.isnan("reading")).dropDuplicates(["seq"])
-    return level_shifts(rows.select("sensor_id", "event_ms", "arrival_ms", "seq", "reading"))
+    # Ranks and times both go through all readings; copies are removed once.
+    return level_shifts(checkpointed(rows.select("sensor_id", "event_ms", "arrival_ms", "seq", "reading")))
 
 
 def peer_differences(grid: DataFrame) -> DataFrame:
