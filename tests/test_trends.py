@@ -4,6 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from tidemark.plans import console, registry, trends
+from tidemark.session import settings
 from tidemark.sources.tables import READINGS_SCHEMA, SENSORS_SCHEMA, read_console_lines
 
 CASES = [
@@ -52,3 +53,10 @@ def test_context_of_many_alerts_at_once(spark, scratch_dir):
 def test_grid_copies_are_not_shuffled(spark):
     plan = trends.resample_readings(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_medians_are_joined_without_sorting_the_readings(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trends.sensor_reading_outliers(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

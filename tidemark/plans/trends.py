@@ -128,8 +128,9 @@ def sensor_reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = once.select("seq", "sensor_id", floor_to("event_ms", HOUR_MS).alias("hour_start_ms"), "event_ms", "reading")
     keys = ["sensor_id", "hour_start_ms"]
     distance = F.abs(F.col("reading") - F.col("median"))
-    rows = rows.join(rows.groupBy(*keys).agg(F.median("reading").alias("median")), keys)
-    rows = rows.join(rows.groupBy(*keys).agg(F.median(distance).alias("mad")), keys)
+    # One median an hour is held in memory, instead of sorting all readings of a busy sensor's hour.
+    rows = rows.join(rows.groupBy(*keys).agg(F.median("reading").alias("median")).hint("shuffle_hash"), keys)
+    rows = rows.join(rows.groupBy(*keys).agg(F.median(distance).alias("mad")).hint("shuffle_hash"), keys)
     return rows.select("seq", *keys, "event_ms", "reading", "median", "mad", is_alert().alias("is_alert"),
                        (distance > 10 * F.col("mad")).alias("is_outlier")).filter("is_alert or is_outlier")
 
