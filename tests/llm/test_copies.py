@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from conftest import data_dir
@@ -11,7 +12,7 @@ from text_fixtures import WORDS, invented, no_docs, odd_docs, unique_docs
 
 from tidemark.llm import exact_dedup, near_duplicates, similar_lines
 from tidemark.llm.components import components
-from tidemark.workspace import run_folder
+from tidemark.workspace import checkpoint_root, run_folder
 
 
 def test_exact_copies_match_sql(spark):
@@ -147,3 +148,15 @@ def test_very_long_lines_are_compared(spark):
                                  "doc_id long, text string")
     found = similar_lines.remove_similar_lines(docs).collect()
     assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 1}
+
+
+def test_lines_leave_few_bytes_on_disk(spark):
+    draw = random.Random(3)  # made-up lines that share no words
+    texts = [" ".join(f"{draw.getrandbits(40):x}".translate(str.maketrans("0123456789", "ghijklmnop"))
+                      for _ in range(60)) for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    root = Path(checkpoint_root(spark))
+    before = set(root.rglob("*.parquet"))
+    assert similar_lines.remove_similar_lines(docs).where("n_removed > 0").count() == 0
+    left = sum(p.stat().st_size for p in root.rglob("*.parquet") if p not in before)
+    assert left < sum(map(len, texts)) / 4
