@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from text_fixtures import no_docs, odd_docs
 
-from tidemark.llm.source_divergence import source_divergence
+from tidemark.llm.source_divergence import _term_counts, source_divergence
 
 
 def _expected(docs, least_docs, ranks):
@@ -48,5 +48,14 @@ def test_divergence_matches_counting(odd_docs, digest, least_docs, ranks):
     assert sorted(map(tuple, found.collect())) == _expected(odd_docs.collect(), least_docs, ranks)
 
 
+def test_a_task_sends_a_term_once_for_all_sources(spark):
+    docs = spark.createDataFrame([("en", 1, "One two"), ("en", 2, "two two, one"), ("en", 2, "two"), ("de", 1, "two")],
+                                 "lang string, source int, text string").coalesce(1)
+    found = {(r.lang, r.term): sorted(zip(r.source, r.n, r.n_docs)) for r in _term_counts(docs).collect()}
+    assert found == {("en", "one"): [(1, 1, 1), (2, 1, 1)], ("en", "two"): [(1, 1, 1), (2, 3, 2)],
+                     ("de", "two"): [(1, 1, 1)]}
+    assert _term_counts(docs).count() == len(found)
+
+
 def test_no_documents(no_docs):
     assert source_divergence(no_docs).count() == 0
